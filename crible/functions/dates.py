@@ -89,8 +89,7 @@ def iso_parts(text: Column) -> Column:
 def iso_from_parts(parts: Column) -> Column:
     fraction = F.rpad(F.substring(F.element_at(parts, 7), 1, 6), 6, "0")
     seconds = (F.coalesce(_part(parts, 6), F.lit(0)).cast("decimal(8,6)")
-               + F.coalesce(F.when(fraction != "000000", fraction.cast("int")), F.lit(0)).cast("decimal(8,6)")
-               / F.lit(1000000))
+               + F.concat(F.lit("0."), fraction).cast("decimal(8,6)"))
     return F.when(parts.isNotNull(),
                   _assemble(_part(parts, 1), _part(parts, 2), _part(parts, 3), _part(parts, 4), _part(parts, 5),
                             seconds.cast("decimal(8,6)")))

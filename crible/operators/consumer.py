@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crible.operators import messages, scoring, table
+from crible.session import materialize
 
 RECORD_COLUMNS = ["seq", "ingest_ts", "news_uid", "title", "summary", "source",
                   "publication_date", "event_date", "verification_status", "confidence_score"]
@@ -44,5 +45,5 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 def merge(current: DataFrame, decoded: DataFrame, terms: DataFrame | None, meta: DataFrame | None,
           now: dt.datetime | None = None, base: DataFrame | None = None) -> DataFrame:
     """The table after merging the accepted records of ``decoded`` into ``current``."""
-    records = scored_records(decoded, terms, meta).select(*RECORD_COLUMNS)
+    records = materialize(scored_records(decoded, terms, meta).select(*RECORD_COLUMNS))
     return table.upsert(current, records, now=now, base=base)

@@ -74,8 +74,9 @@ def vocabulary(train_ngrams: DataFrame, n_train: DataFrame, size: int = VOCABULA
     """
     totals = train_ngrams.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
     top = totals.orderBy(F.col("total").desc(), F.col("term").asc()).limit(size)
-    ranked = with_position(top.select(F.negative("total").alias("_neg"), "term", "total", "df"),
-                           ["_neg", "term"], name="rank")
+    # At most ``size`` rows remain, so numbering them in one partition is bounded.
+    ranked = top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("total").desc(), F.col("term").asc())))
     return (ranked.crossJoin(F.broadcast(n_train))
             .select(F.col("rank").cast("int").alias("rank"), "term", F.col("total").cast("long").alias("total"),
                     F.col("df").cast("long").alias("df"),

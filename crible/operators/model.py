@@ -33,14 +33,14 @@ def stand_in_terms(vocab: DataFrame, train_ngrams: DataFrame, labels: DataFrame)
     of each class.
     """
     class_sizes = labels.agg(
-        F.sum(F.when(F.col("label") == POSITIVE, 1).otherwise(0)).alias("_V"),
-        F.sum(F.when(F.col("label") == NEGATIVE, 1).otherwise(0)).alias("_F"))
+        F.sum(F.when(F.col("label") == POSITIVE, 1).otherwise(0)).alias("_pos_rows"),
+        F.sum(F.when(F.col("label") == NEGATIVE, 1).otherwise(0)).alias("_neg_rows"))
     in_vocab = train_ngrams.join(F.broadcast(vocab.select("term")), "term").join(labels, "doc_id")
     per_term = in_vocab.groupBy("term").agg(
-        F.sum(F.when(F.col("label") == POSITIVE, 1).otherwise(0)).alias("_v"),
-        F.sum(F.when(F.col("label") == NEGATIVE, 1).otherwise(0)).alias("_f"))
-    coef = (F.log((F.coalesce(F.col("_v"), F.lit(0)) + 1) / (F.col("_V") + 2))
-            - F.log((F.coalesce(F.col("_f"), F.lit(0)) + 1) / (F.col("_F") + 2)))
+        F.sum(F.when(F.col("label") == POSITIVE, 1).otherwise(0)).alias("_pos_docs"),
+        F.sum(F.when(F.col("label") == NEGATIVE, 1).otherwise(0)).alias("_neg_docs"))
+    coef = (F.log((F.coalesce(F.col("_pos_docs"), F.lit(0)) + 1) / (F.col("_pos_rows") + 2))
+            - F.log((F.coalesce(F.col("_neg_docs"), F.lit(0)) + 1) / (F.col("_neg_rows") + 2)))
     return (vocab.select("term", "idf").join(per_term, "term", "left").crossJoin(F.broadcast(class_sizes))
             .select("term", "idf", coef.alias("coef")))
 

@@ -3,7 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned and sorted on the order keys, each
 partition's row count is collected (one small row per partition), and a
-vectorised pass numbers the rows from the partition's offset.
+vectorised pass numbers the rows from the partition's offset.  The numbered
+result is checkpointed, so later steps never re-run the range sampling.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crible.session import materialize
+
 
 def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in ``order_cols`` order.
@@ -46,4 +49,6 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "positio
             yield pdf.drop(columns=[pid])
 
     out_schema = T.StructType([f for f in df.schema.fields] + [T.StructField(name, T.LongType())])
-    return ordered.mapInPandas(number, out_schema)
+    numbered = materialize(ordered.mapInPandas(number, out_schema))
+    ordered.unpersist()
+    return numbered

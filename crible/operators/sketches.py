@@ -20,27 +20,27 @@ DEFAULT_CAPACITY = 2000
 
 
 def _summaries(capacity: int):
+    # Self-contained so that it ships to Python workers by value.
+    def reduce(counts: dict[str, int]) -> dict[str, int]:
+        if len(counts) <= capacity:
+            return counts
+        ranked = sorted(counts.items(), key=lambda kv: -kv[1])
+        cut = ranked[capacity][1]
+        return {t: c - cut for t, c in ranked[:capacity] if c - cut > 0}
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, int] = {}
         for pdf in batches:
             for term, tf in pdf.groupby("term", sort=False)["tf"].sum().items():
                 counts[term] = counts.get(term, 0) + int(tf)
             if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
+                counts = reduce(counts)
+        counts = reduce(counts)
         yield pd.DataFrame({"term": list(counts.keys()), "count": list(counts.values())},
                            columns=["term", "count"]).astype({"count": "int64"})
     return summarise
 
 
-def _reduce(counts: dict[str, int], capacity: int) -> dict[str, int]:
-    if len(counts) <= capacity:
-        return counts
-    ranked = sorted(counts.items(), key=lambda kv: -kv[1])
-    cut = ranked[capacity][1]
-    return {t: c - cut for t, c in ranked[:capacity] if c - cut > 0}
-
-
 def top_terms(ngrams: DataFrame, k: int = 100, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """``term, est_total``: the ``k`` heaviest terms of ``term, tf`` rows, estimated."""
     summary = ngrams.select("term", "tf").mapInPandas(_summaries(capacity), "term string, count long")

@@ -31,14 +31,14 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     train_labels = split.filter(F.col("split") == "train").select("doc_id", "label")
     train_ngrams = grams.join(train_labels.select("doc_id"), "doc_id")
     n_train = train_labels.agg(F.count(F.lit(1)).alias("n"))
-    vocab = features.vocabulary(train_ngrams, n_train)
+    vocab = session.materialize(features.vocabulary(train_ngrams, n_train))
     return Prepared(corpus, split, grams, train_labels, train_ngrams, n_train, vocab)
 
 
 def stand_in(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """The closed-form stand-in model ``(terms, meta)`` built from the training rows."""
-    terms = mdl.stand_in_terms(prep.vocab, prep.train_ngrams, prep.train_labels)
-    meta = mdl.meta_frame(prep.corpus.sparkSession, 0.0, prep.n_train)
+    terms = session.materialize(mdl.stand_in_terms(prep.vocab, prep.train_ngrams, prep.train_labels))
+    meta = session.materialize(mdl.meta_frame(prep.corpus.sparkSession, 0.0, prep.n_train))
     return terms, meta
 
 
@@ -46,7 +46,8 @@ def trained(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """The fitted logistic regression ``(terms, meta)``."""
     weights = features.tfidf(prep.train_ngrams, prep.vocab)
     terms, intercept = mdl.fit(weights, prep.vocab, prep.train_labels)
-    return terms, mdl.meta_frame(prep.corpus.sparkSession, intercept, prep.n_train)
+    return (session.materialize(terms),
+            session.materialize(mdl.meta_frame(prep.corpus.sparkSession, intercept, prep.n_train)))
 
 
 def test_texts(prep: Prepared) -> DataFrame:
