@@ -21,6 +21,51 @@ STATS_DAILY = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("verification_status", T.StringType()),
     T.StructField("count", T.LongType())])
 
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each report returns; the tests compare the Spark jobs with them.
+NEWS_TOTAL_SQL = "SELECT count(*)::BIGINT AS total FROM news"
+
+NEWS_DEDUP_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY news_uid ORDER BY id) AS rn FROM news
+) WHERE rn = 1
+"""
+
+NEWS_CLEAN_SQL = f"""
+SELECT *, trim(regexp_replace(title, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ') AS title_clean
+FROM ({NEWS_DEDUP_SQL}) WHERE title IS NOT NULL AND length(title) > 5
+"""
+
+STATS_SOURCE_SQL = f"""
+SELECT source, verification_status, count(*)::BIGINT AS count, round(avg(confidence_score), 3) AS avg_confidence
+FROM ({NEWS_CLEAN_SQL}) GROUP BY source, verification_status
+ORDER BY source NULLS FIRST, verification_status NULLS FIRST
+"""
+
+STATS_DAILY_SQL = f"""
+SELECT CAST(publication_date AS DATE) AS day, verification_status, count(*)::BIGINT AS count
+FROM ({NEWS_CLEAN_SQL}) WHERE publication_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY day NULLS FIRST, verification_status NULLS FIRST
+"""
+
+STATUS_COUNTS_SQL = "SELECT verification_status, count(*)::BIGINT AS count FROM news GROUP BY 1"
+
+RECENT_STATUS_COUNTS_SQL = """
+WITH recent AS (
+  SELECT n.* FROM news n, (SELECT max(processing_date) AS t FROM news) m
+  WHERE n.processing_date >= m.t - INTERVAL 7 HOUR
+)
+SELECT scope, verification_status, count FROM (
+  SELECT 'status' AS scope, verification_status, count(*)::BIGINT AS count, 0 AS o FROM recent GROUP BY 2
+  UNION ALL
+  SELECT 'total', NULL, count(*)::BIGINT, 1 FROM recent
+) ORDER BY o, verification_status NULLS LAST
+"""
+
+LATEST_NEWS_SQL = """
+SELECT id, title, source, verification_status, confidence_score FROM news ORDER BY id DESC LIMIT 20
+"""
+
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.clean(reports.dedup(tables.news(spark, tables_dir)))
