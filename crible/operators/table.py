@@ -60,20 +60,22 @@ def new_ids(table: DataFrame, records: DataFrame, base: DataFrame | None = None)
 
 
 def upsert(table: DataFrame, records: DataFrame, now: dt.datetime | None = None,
-           base: DataFrame | None = None) -> DataFrame:
+           base: DataFrame | None = None, first_seen_col: str | None = None) -> DataFrame:
     """Merge accepted records into ``table`` and return the whole resulting table.
 
     ``records``: one row per seq with ``seq, ingest_ts`` and the eight article
     columns (verdict and score already final).  ``now`` replaces every
     record's processing time when given.  ``base`` (one row, ``_base``)
     overrides the id base, so that successive batches number new rows as one
-    merge of everything would.
+    merge of everything would.  ``first_seen_col`` names a record column that
+    gives a new row's ``first_seen`` instead of its processing time.
     """
     base = id_base(table) if base is None else base
     recs = records.withColumn("_ts", _processing_time(now))
+    recs = recs.withColumn("_first_ts", F.col(first_seen_col) if first_seen_col else F.col("_ts"))
     keyed = recs.filter(F.col("news_uid").isNotNull())
     agg = keyed.groupBy("news_uid").agg(
-        F.min_by(F.struct("seq", "_ts", *CONTENT), "seq").alias("_first"),
+        F.min_by(F.struct("seq", "_first_ts", *CONTENT), "seq").alias("_first"),
         F.max_by(F.struct("seq", "_ts", *VERDICT), "seq").alias("_last"),
     )
     stored_keyed = table.filter(F.col("news_uid").isNotNull()).withColumn("_stored", F.lit(True))
@@ -94,13 +96,13 @@ def upsert(table: DataFrame, records: DataFrame, now: dt.datetime | None = None,
         "news_uid",
         *[pick(c) for c in CONTENT],
         *[verdict(c) for c in VERDICT],
-        F.when(is_stored, F.col("first_seen")).otherwise(F.col("_first._ts")).alias("first_seen"),
+        F.when(is_stored, F.col("first_seen")).otherwise(F.col("_first._first_ts")).alias("first_seen"),
         F.when(has_records, F.col("_last._ts")).otherwise(F.col("last_seen")).alias("last_seen"),
         F.when(has_records, F.col("_last._ts")).otherwise(F.col("processing_date")).alias("processing_date"),
     )
     loose_new = (recs.filter(F.col("news_uid").isNull()).crossJoin(F.broadcast(base))
                  .select((F.col("_base") + F.col("seq") + 1).alias("id"), "news_uid", *CONTENT, *VERDICT,
-                         F.col("_ts").alias("first_seen"), F.col("_ts").alias("last_seen"),
+                         F.col("_first_ts").alias("first_seen"), F.col("_ts").alias("last_seen"),
                          F.col("_ts").alias("processing_date")))
     return (merged.unionByName(loose_new)
             .unionByName(stored_loose.select(*schemas.NEWS_COLUMNS))
