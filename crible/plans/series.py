@@ -30,8 +30,12 @@ from crible.operators.broadcast import broadcast_if_small
 from crible.operators.ordering import with_position
 from crible.plans import training
 
-CYCLE = F.expr("INTERVAL 6 HOURS")
-RECENT = F.expr("INTERVAL 7 HOURS")
+CYCLE_HOURS = 6
+RECENT_HOURS = 7
+
+
+def _hours(n: int):
+    return F.expr(f"INTERVAL {n} HOURS")
 
 
 def cycles(snapshots: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def windowed(snapshots: DataFrame, cyc: DataFrame) -> DataFrame:
     snaps = snapshots.withColumn("_b", F.explode(F.array(_bucket(F.col("fetched_at")),
                                                          _bucket(F.col("fetched_at")) + 1)))
     cy = cyc.select("cycle", F.col("now").alias("_now"), _bucket(F.col("now")).alias("_b"))
-    joined = snaps.join(cy, "_b").filter((F.col("fetched_at") >= F.col("_now") - CYCLE)
+    joined = snaps.join(cy, "_b").filter((F.col("fetched_at") >= F.col("_now") - _hours(CYCLE_HOURS))
                                          & (F.col("fetched_at") < F.col("_now")))
     return joined.drop("_b")
 
@@ -130,7 +134,7 @@ def poll_cycle_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = tables.news(spark, tables_dir)
     untouched = (stored.join(first_cycle, "news_uid", "left")
                  .select("id", F.coalesce(F.col("c"), F.lit(1 << 62)).alias("c"),
-                         (F.col("processing_date") + RECENT).alias("t"))
+                         (F.col("processing_date") + _hours(RECENT_HOURS)).alias("t"))
                  .filter(F.col("t").isNotNull()))
     still_recent = _still_recent(untouched, cyc)
 
