@@ -1,9 +1,9 @@
 """Text features: reproducible stratified split, n-grams, vocabulary, TF-IDF.
 
 The split ranks rows inside each label by ``md5('42:' || doc_id)``, which
-does not depend on partitioning.  Ranks come from exact global positions
-(``ordering.with_position``) rather than a window over the label, which would
-put each label in a single task.
+does not depend on partitioning.  Ranks come from a hash-prefix histogram
+rather than a window over the label, which would put each label in a single
+task.
 
 Term weights follow the usual sublinear TF-IDF: ``(1 + ln tf) * idf`` with
 ``idf = ln((1 + n) / (1 + df)) + 1``, L2-normalised over the document's
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crible.functions import text
-from crible.operators.ordering import with_position
 
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
@@ -40,29 +39,44 @@ def split_quotas(label_counts: dict[str, int], test_share: float = TEST_SHARE) -
     return quotas
 
 
-def stratified_split(corpus: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
-    """``doc_id, label, split`` with split ``train`` or ``test`` for every corpus row."""
+def stratified_split(corpus: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE,
+                     prefix_chars: int = 3) -> DataFrame:
+    """``doc_id, label, split`` with split ``train`` or ``test`` for every corpus row.
+
+    Rows rank inside their label by ``md5('<seed>:' || doc_id)``.  The hash is
+    uniform, so its first ``prefix_chars`` hex digits cut each label into
+    evenly sized buckets: a histogram over (label, prefix) gives each bucket's
+    starting rank, and rows are ranked inside their bucket by a window over
+    (label, prefix).  No task ever holds a whole label.
+    """
     keyed = corpus.select("doc_id", "label",
                           F.md5(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string"))).alias("_h"))
+    keyed = keyed.withColumn("_b", F.substring("_h", 1, prefix_chars))
+    hist = keyed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    start = F.sum("_n").over(Window.partitionBy("label").orderBy("_b")
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    # One row per (label, bucket): at most 16**prefix_chars rows per label.
+    offsets = hist.select("label", "_b", F.coalesce(start, F.lit(0)).alias("_start"))
     counts = {r["label"]: r["count"] for r in keyed.groupBy("label").count().collect()}
     quotas = split_quotas(counts, test_share)
     tests = keyed.sparkSession.createDataFrame(
         [(c, counts[c] - quotas[c]) for c in counts], "label string, _tests long")
-    ranked = with_position(keyed, ["label", "_h", "doc_id"], name="_pos", start=0)
-    starts = ranked.groupBy("label").agg(F.min("_pos").alias("_start"))
-    return (ranked.join(F.broadcast(starts), "label").join(F.broadcast(tests), "label")
+    rank = F.row_number().over(Window.partitionBy("label", "_b").orderBy("_h", "doc_id")) - 1
+    ranked = keyed.withColumn("_r", rank).join(F.broadcast(offsets), ["label", "_b"])
+    return (ranked.join(F.broadcast(tests), "label")
             .select("doc_id", "label",
-                    F.when(F.col("_pos") - F.col("_start") < F.col("_tests"), F.lit("test"))
+                    F.when(F.col("_start") + F.col("_r") < F.col("_tests"), F.lit("test"))
                     .otherwise(F.lit("train")).alias("split")))
 
 
 def ngrams(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``key, term, tf``: unigram and bigram counts per document.
 
-    Grouping on ``(key, term)`` is satisfied by a hash partitioning on
-    ``key`` alone, so input already clustered by key is not shuffled again.
+    Documents are hash-partitioned by ``key`` first: tokenising then runs in
+    parallel, and the grouping on ``(key, term)`` (and any later per-document
+    window) is satisfied by that partitioning without another shuffle.
     """
-    terms = docs.select(key, F.explode(text.unigrams_and_bigrams(text.tokens(F.col(text_col)))).alias("term"))
+    terms = docs.repartition(key).select(key, F.explode(text.unigrams_and_bigrams(text.tokens(F.col(text_col)))).alias("term"))
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

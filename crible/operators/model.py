@@ -13,6 +13,9 @@ standardisation reaches the same minimiser.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
@@ -23,6 +26,7 @@ POSITIVE = "verified"
 DEFAULT_C = 1.0
 MAX_ITER = 500
 TOLERANCE = 1e-12
+ROWS_PER_PARTITION = 50_000
 
 
 def stand_in_terms(vocab: DataFrame, train_ngrams: DataFrame, labels: DataFrame) -> DataFrame:
@@ -77,11 +81,18 @@ def fit(weights: DataFrame, vocab: DataFrame, labels: DataFrame, c: float = DEFA
     data = (labels.join(rows, "doc_id", "left")
             .select(_to_vector(size)(F.col("entries")).alias("features"),
                     F.when(F.col("label") == POSITIVE, 1.0).otherwise(0.0).alias("y")))
+    # Each optimiser iteration is one Spark job over the cached rows; size the
+    # partitions by row count so small training sets do not pay per-task
+    # overhead on every iteration while large ones still spread out.
     n = labels.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n / ROWS_PER_PARTITION)))
+    data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
     lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=max_iter, tol=tol,
                             regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, family="binomial")
     model = lr.fit(data)
+    data.unpersist()
     coefs = model.coefficients.toArray().tolist()
     coef_frame = spark.createDataFrame(list(enumerate(coefs)), "index long, coef double")
     terms = (vocab.select((F.col("rank") - 1).cast("long").alias("index"), "term", "idf")

@@ -3,7 +3,7 @@
 Text is tokenised as for training, joined to the broadcast model terms
 (bounded by the vocabulary size), weighted with sublinear TF-IDF normalised
 over the text's known terms, and reduced to ``z = intercept + sum(w * coef)``.
-Texts with no known term keep ``z = intercept`` through a left join.  The
+Texts with no known term keep ``z = intercept``.  The
 rounded winning probability below 0.65 turns the verdict into ``pending``.
 """
 
@@ -37,15 +37,24 @@ def message_text(title: Column, summary: Column, summary_present: Column | None
 
 def probabilities(texts: DataFrame, terms: DataFrame, meta: DataFrame, key: str = "seq",
                   text_col: str = "text") -> DataFrame:
-    """``key, p``: probability of the positive class for each text row."""
-    grams = (texts.select(key, F.explode(text.unigrams_and_bigrams(text.tokens(F.col(text_col)))).alias("term"))
-             .join(F.broadcast(terms.select("term", "idf", "coef")), "term"))
+    """``key, p``: probability of the positive class for each text row.
+
+    Terms are exploded with ``explode_outer`` and left-joined to the
+    broadcast model, so a text without any known term keeps one row and
+    scores ``sigmoid(intercept)`` without a join back to the texts.  Both
+    aggregations group on ``key`` first, so input already partitioned by
+    ``key`` (as deduplicated log records are) is not shuffled again.
+    """
+    model = F.broadcast(terms.select("term", "idf", "coef"))
+    grams = (texts.select(key, F.explode_outer(text.unigrams_and_bigrams(text.tokens(F.col(text_col))))
+                          .alias("term"))
+             .join(model, "term", "left"))
     tf = grams.groupBy(key, "term", "idf", "coef").agg(F.count(F.lit(1)).alias("tf"))
-    raw = tf.withColumn("_raw", (F.log(F.col("tf")) + 1) * F.col("idf"))
+    raw = tf.withColumn("_raw", F.when(F.col("coef").isNotNull(), (F.log(F.col("tf")) + 1) * F.col("idf")))
     sums = raw.groupBy(key).agg(F.sum(F.col("_raw") * F.col("coef")).alias("_dot"),
                                 F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
     z = F.col("intercept") + F.coalesce(F.col("_dot") / F.col("_norm"), F.lit(0.0))
-    return (texts.select(key).join(sums, key, "left").crossJoin(F.broadcast(meta.select("intercept")))
+    return (sums.crossJoin(F.broadcast(meta.select("intercept")))
             .select(key, (1.0 / (1.0 + F.exp(-z))).alias("p")))
 
 
