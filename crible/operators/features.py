@@ -13,6 +13,7 @@ vocabulary terms.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def split_quotas(label_counts: dict[str, int], test_share: float = TEST_SHARE) -
     n = sum(label_counts.values())
     if n == 0:
         return {}
-    t = math.ceil(round(test_share * n, 9))
+    t = math.ceil(Fraction(str(test_share)) * n)
     n_train = n - t
     quotas = {c: (n_train * k) // n for c, k in label_counts.items()}
     left = n_train - sum(quotas.values())

@@ -25,6 +25,15 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+# Prolog (declaration, comments, processing instructions, doctype), then the
+# root element's name.
+_PROLOG = r"^\s*(?:<\?(?:(?!\?>)[\s\S])*\?>\s*|<!--(?:(?!-->)[\s\S])*-->\s*|<!DOCTYPE[^>\[]*(?:\[[\s\S]*?\])?\s*>\s*)*"
+ROOT_NAME = _PROLOG + r"<([^\s/>!?]+)"
+# The last closing tag, followed only by whitespace, comments or processing instructions.
+_TRAILER = r"(?:\s|<!--(?:(?!-->)[\s\S])*-->|<\?(?:(?!\?>)[\s\S])*\?>)*$"
+LAST_CLOSE = r"</([^\s>]+)\s*>" + _TRAILER
+EMPTY_ROOT = _PROLOG + r"<[^\s/>!?]+[^>]*/>" + _TRAILER
+
 NO_RESPONSE = "no_response"
 HTTP_ERROR = "http_error"
 MALFORMED = "malformed"
@@ -45,8 +54,13 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     ok_status = answered & (F.col("http_status") < 400)
     parsed = F.when(ok_status, parse_body(F.col("body")))
     with_doc = snapshots.withColumn("_doc", parsed)
+    # The XML reader stops at the end of the root element; content after it
+    # still makes the document malformed.
+    body = F.col("body")
+    closes_root = ((F.regexp_extract(body, LAST_CLOSE, 1) == F.regexp_extract(body, ROOT_NAME, 1))
+                   & (F.regexp_extract(body, ROOT_NAME, 1) != "")) | body.rlike(EMPTY_ROOT)
     malformed = (F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
-                 | (F.trim(F.col("body")) == ""))
+                 | (F.trim(body) == "") | ~closes_root)
     reason = (F.when(~answered, F.lit(NO_RESPONSE))
               .when(F.col("http_status") >= 400, F.lit(HTTP_ERROR))
               .when(malformed, F.lit(MALFORMED)))

@@ -93,3 +93,30 @@ def test_rss_edge_cases(spark):
     items = feeds.explode_items(parsed).orderBy("item_pos").collect()
     assert [(r["title"], r["description"]) for r in items] == [("A & B", None), ("", "  d  "),
                                                                   (None, None)]
+
+
+def test_well_formedness_matches_the_standard_parser(spark):
+    import datetime as dt
+    import xml.etree.ElementTree as ET
+    from crible import schemas
+    from crible.operators import feeds
+    docs = [
+        '<?xml version="1.0"?>\n<rss>\n  <channel>\n    <item>\n      <title>A</title>\n    </item>\n'
+        '  </channel>\n</rss>\n',
+        '<rss><channel><item><title>x</title></item></channel></rss>trailing',
+        '<rss><channel><item><title>x</title></item></channel></rss><rss/>',
+        '<rss><channel><item><title>x</title></item></channel></rss>\n<!-- done -->\n',
+        '<rss><channel><item><title>&eacute;</title></item></channel></rss>',
+        '<!-- c --><rss/>',
+        '   ',
+    ]
+    rows = [(i, "k", 1, 1, "u", dt.datetime(2024, 1, 1), 200, None, d) for i, d in enumerate(docs)]
+    parsed = feeds.parsed_snapshots(spark.createDataFrame(rows, schemas.FEED_SNAPSHOTS))
+    got = {r["snapshot_id"]: r["reason"] for r in parsed.collect()}
+    for i, d in enumerate(docs):
+        try:
+            ET.fromstring(d)
+            want = None
+        except ET.ParseError:
+            want = "malformed"
+        assert got[i] == want, d
