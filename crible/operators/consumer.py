@@ -21,9 +21,16 @@ RECORD_COLUMNS = ["seq", "ingest_ts", "news_uid", "title", "summary", "source",
                   "publication_date", "event_date", "verification_status", "confidence_score"]
 
 
-def decode_slice(log_slice: DataFrame, after_seq: int | None = None) -> DataFrame:
-    """Decoded records of a log slice, one per seq, above the high-water mark."""
-    recs = log_slice.dropDuplicates(["seq"])
+def decode_slice(log_slice: DataFrame, after_seq: int | None = None, dedupe: bool = True) -> DataFrame:
+    """Decoded records of a log slice above the high-water mark.
+
+    With ``dedupe=False`` exact copies of a record (same seq) are kept.  The
+    merge tolerates them: per uid, copies carry the same seq and so the same
+    first and last record, and uid-less records and dead letters are
+    deduplicated on their own, much smaller, subsets.  That saves shuffling
+    the whole log by seq before it is shuffled by uid.
+    """
+    recs = log_slice.dropDuplicates(["seq"]) if dedupe else log_slice
     if after_seq is not None:
         recs = recs.filter(F.col("seq") > F.lit(after_seq))
     return messages.decode(recs)
@@ -39,7 +46,8 @@ def scored_records(decoded: DataFrame, terms: DataFrame | None, meta: DataFrame
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
-    return messages.rejected(decoded).select("seq", "ingest_ts", "msg_key", "value", "reject_reason")
+    return (messages.rejected(decoded).select("seq", "ingest_ts", "msg_key", "value", "reject_reason")
+            .dropDuplicates(["seq"]))
 
 
 def merge(current: DataFrame, decoded: DataFrame, terms: DataFrame | None, meta: DataFrame | None,

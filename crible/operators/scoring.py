@@ -82,7 +82,8 @@ def score_missing(records: DataFrame, terms: DataFrame, meta: DataFrame, key: st
     (``pending``, 0.5).  A score of 0 is a known score.
     """
     unscored = records.filter(F.col("confidence_score").isNull())
-    to_model = unscored.filter(F.col("text") != "").select(key, "text")
+    # Copies of a record share its key; score each key once.
+    to_model = unscored.filter(F.col("text") != "").select(key, "text").dropDuplicates([key])
     verdicts = abstain(predict(to_model, terms, meta, key), key)
     scored = (unscored.drop("verification_status", "confidence_score")
               .join(verdicts, key, "left")

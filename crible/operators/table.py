@@ -53,7 +53,8 @@ def new_ids(table: DataFrame, records: DataFrame, base: DataFrame | None = None)
     firsts = (records.filter(F.col("news_uid").isNotNull())
               .groupBy("news_uid").agg(F.min("seq").alias("first_seq"))
               .join(stored, "news_uid", "left_anti"))
-    loose = records.filter(F.col("news_uid").isNull()).select(F.col("seq").alias("first_seq"), "news_uid")
+    loose = (records.filter(F.col("news_uid").isNull()).dropDuplicates(["seq"])
+             .select(F.col("seq").alias("first_seq"), "news_uid"))
     rows = firsts.select("first_seq", "news_uid").unionByName(loose)
     return (rows.crossJoin(F.broadcast(base))
             .select("first_seq", "news_uid", (F.col("_base") + F.col("first_seq") + 1).alias("id")))
@@ -63,8 +64,8 @@ def upsert(table: DataFrame, records: DataFrame, now: dt.datetime | None = None,
            base: DataFrame | None = None, first_seen_col: str | None = None) -> DataFrame:
     """Merge accepted records into ``table`` and return the whole resulting table.
 
-    ``records``: one row per seq with ``seq, ingest_ts`` and the eight article
-    columns (verdict and score already final).  ``now`` replaces every
+    ``records``: ``seq, ingest_ts`` and the eight article columns (verdict
+    and score already final); exact copies of a record may repeat.  ``now`` replaces every
     record's processing time when given.  ``base`` (one row, ``_base``)
     overrides the id base, so that successive batches number new rows as one
     merge of everything would.  ``first_seen_col`` names a record column that
@@ -100,7 +101,7 @@ def upsert(table: DataFrame, records: DataFrame, now: dt.datetime | None = None,
         F.when(has_records, F.col("_last._ts")).otherwise(F.col("last_seen")).alias("last_seen"),
         F.when(has_records, F.col("_last._ts")).otherwise(F.col("processing_date")).alias("processing_date"),
     )
-    loose_new = (recs.filter(F.col("news_uid").isNull()).crossJoin(F.broadcast(base))
+    loose_new = (recs.filter(F.col("news_uid").isNull()).dropDuplicates(["seq"]).crossJoin(F.broadcast(base))
                  .select((F.col("_base") + F.col("seq") + 1).alias("id"), "news_uid", *CONTENT, *VERDICT,
                          F.col("_first_ts").alias("first_seen"), F.col("_ts").alias("last_seen"),
                          F.col("_ts").alias("processing_date")))
@@ -118,7 +119,8 @@ def insert_new(table: DataFrame, records: DataFrame, base: DataFrame | None = No
               .agg(F.min_by(F.struct("seq", "ingest_ts", *CONTENT, *VERDICT), "seq").alias("r"))
               .join(stored, "news_uid", "left_anti")
               .select("news_uid", "r.*"))
-    loose = records.filter(F.col("news_uid").isNull()).select("news_uid", "seq", "ingest_ts", *CONTENT, *VERDICT)
+    loose = (records.filter(F.col("news_uid").isNull()).dropDuplicates(["seq"])
+             .select("news_uid", "seq", "ingest_ts", *CONTENT, *VERDICT))
     new_rows = (firsts.unionByName(loose).crossJoin(F.broadcast(base))
                 .select((F.col("_base") + F.col("seq") + 1).alias("id"), "news_uid", *CONTENT, *VERDICT,
                         F.col("ingest_ts").alias("first_seen"), F.col("ingest_ts").alias("last_seen"),

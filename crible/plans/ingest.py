@@ -18,12 +18,12 @@ CYCLE_HOURS = 6
 
 def replay(table: DataFrame, log: DataFrame, terms: DataFrame, meta: DataFrame, now: dt.datetime) -> DataFrame:
     """Merge the whole log into ``table`` with every record processed at ``now``."""
-    return consumer.merge(table, consumer.decode_slice(log), terms, meta, now=now)
+    return consumer.merge(table, consumer.decode_slice(log, dedupe=False), terms, meta, now=now)
 
 
 def replay_consume(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Replay the retained log from its start; ``now`` defaults to one second after its last record."""
-    log = tables.message_log(spark, tables_dir)
+    log = tables.read_table(spark, tables_dir, "message_log")
     if now is None:
         now = log.agg(F.max("ingest_ts")).first()[0] + dt.timedelta(seconds=1)
     terms, meta = training.stand_in(training.prepare(spark, tables_dir))

@@ -19,8 +19,9 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted records as decoded (no scoring), one per seq."""
-    return messages.accepted(_decoded(spark, tables_dir)).select(*consumer.RECORD_COLUMNS)
+    """Accepted records as decoded (no scoring); exact copies are left to the merges."""
+    raw = tables.read_table(spark, tables_dir, "message_log")
+    return messages.accepted(consumer.decode_slice(raw, dedupe=False)).select(*consumer.RECORD_COLUMNS)
 
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def fold(spark: SparkSession, start: DataFrame, log: DataFrame, root: str,
             continue
         current = start if current_path is None else spark.read.schema(schemas.NEWS).parquet(current_path)
         batch = staged_df.filter(F.col("_batch") == b).drop("_batch", "_pos")
-        decoded = consumer.decode_slice(batch)
+        decoded = consumer.decode_slice(batch, dedupe=False)
         merged = consumer.merge(current, decoded, None, None, base=base)
         out = ledger.path("table", b)
         merged.write.mode("overwrite").parquet(out)
@@ -99,7 +100,8 @@ def batched_upsert_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uid_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = _records(spark, tables_dir).filter(F.col("news_uid").isNotNull())
+    recs = (messages.accepted(_decoded(spark, tables_dir)).select(*consumer.RECORD_COLUMNS)
+            .filter(F.col("news_uid").isNotNull()))
     return (recs.groupBy("news_uid")
             .agg(F.countDistinct("title").alias("titles"), F.count(F.lit(1)).alias("messages"),
                  F.countDistinct("source").alias("sources"))

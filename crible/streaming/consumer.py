@@ -71,7 +71,7 @@ class Consumer:
             base_value = int(last["base"])
             table_path = last.get("table")
             current = self.table()
-        decoded = consumer.decode_slice(batch.select(*schemas.MESSAGE_LOG.fieldNames()), hwm)
+        decoded = consumer.decode_slice(batch.select(*schemas.MESSAGE_LOG.fieldNames()), hwm, dedupe=False)
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         top = decoded.agg(F.max("seq")).first()[0]
         if top is not None:
