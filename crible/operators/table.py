@@ -4,7 +4,7 @@ The upsert rule per article uid: the first record (lowest log position)
 fixes the content, the last record fixes verdict and score, and audit
 timestamps follow the records' processing times.  A stored row keeps its id
 and content.  Records without a uid never conflict: each one inserts its own
-row.
+row (see ``_loose_key``).
 
 All merges are set-based.  Records are reduced to one row per uid with
 ``min_by``/``max_by`` (partial aggregation absorbs a hot uid on the map side),
@@ -39,6 +39,17 @@ def id_base(table: DataFrame) -> DataFrame:
     return table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
 
 
+def _loose_key() -> Column:
+    """Second grouping key: NULL for records with a uid, the seq for those without.
+
+    Grouping on ``(news_uid, _loose)`` puts all records of a uid together and
+    gives every uid-less record (with its exact copies) a group of its own,
+    so one aggregation serves both kinds and the log is read once.  A NULL
+    uid never matches a stored row in the equi-joins that follow.
+    """
+    return F.when(F.col("news_uid").isNull(), F.col("seq")).alias("_loose")
+
+
 def _processing_time(now: dt.datetime | None) -> Column:
     return F.col("ingest_ts") if now is None else F.lit(now).cast("timestamp_ntz")
 
@@ -50,12 +61,9 @@ def new_ids(table: DataFrame, records: DataFrame, base: DataFrame | None = None)
     """
     base = id_base(table) if base is None else base
     stored = table.filter(F.col("news_uid").isNotNull()).select("news_uid")
-    firsts = (records.filter(F.col("news_uid").isNotNull())
-              .groupBy("news_uid").agg(F.min("seq").alias("first_seq"))
-              .join(stored, "news_uid", "left_anti"))
-    loose = (records.filter(F.col("news_uid").isNull()).dropDuplicates(["seq"])
-             .select(F.col("seq").alias("first_seq"), "news_uid"))
-    rows = firsts.select("first_seq", "news_uid").unionByName(loose)
+    rows = (records.groupBy("news_uid", _loose_key()).agg(F.min("seq").alias("first_seq"))
+            .join(stored, "news_uid", "left_anti")
+            .select("first_seq", "news_uid"))
     return (rows.crossJoin(F.broadcast(base))
             .select("first_seq", "news_uid", (F.col("_base") + F.col("first_seq") + 1).alias("id")))
 
@@ -74,11 +82,10 @@ def upsert(table: DataFrame, records: DataFrame, now: dt.datetime | None = None,
     base = id_base(table) if base is None else base
     recs = records.withColumn("_ts", _processing_time(now))
     recs = recs.withColumn("_first_ts", F.col(first_seen_col) if first_seen_col else F.col("_ts"))
-    keyed = recs.filter(F.col("news_uid").isNotNull())
-    agg = keyed.groupBy("news_uid").agg(
+    agg = recs.groupBy("news_uid", _loose_key()).agg(
         F.min_by(F.struct("seq", "_first_ts", *CONTENT), "seq").alias("_first"),
         F.max_by(F.struct("seq", "_ts", *VERDICT), "seq").alias("_last"),
-    )
+    ).drop("_loose")
     stored_keyed = table.filter(F.col("news_uid").isNotNull()).withColumn("_stored", F.lit(True))
     stored_loose = table.filter(F.col("news_uid").isNull())
 
@@ -101,12 +108,7 @@ def upsert(table: DataFrame, records: DataFrame, now: dt.datetime | None = None,
         F.when(has_records, F.col("_last._ts")).otherwise(F.col("last_seen")).alias("last_seen"),
         F.when(has_records, F.col("_last._ts")).otherwise(F.col("processing_date")).alias("processing_date"),
     )
-    loose_new = (recs.filter(F.col("news_uid").isNull()).dropDuplicates(["seq"]).crossJoin(F.broadcast(base))
-                 .select((F.col("_base") + F.col("seq") + 1).alias("id"), "news_uid", *CONTENT, *VERDICT,
-                         F.col("_first_ts").alias("first_seen"), F.col("_ts").alias("last_seen"),
-                         F.col("_ts").alias("processing_date")))
-    return (merged.unionByName(loose_new)
-            .unionByName(stored_loose.select(*schemas.NEWS_COLUMNS))
+    return (merged.unionByName(stored_loose.select(*schemas.NEWS_COLUMNS))
             .select(*schemas.NEWS_COLUMNS))
 
 
@@ -114,14 +116,11 @@ def insert_new(table: DataFrame, records: DataFrame, base: DataFrame | None = No
     """Insert rows for uids not stored yet (and every NULL-uid record); keep stored rows."""
     base = id_base(table) if base is None else base
     stored = table.filter(F.col("news_uid").isNotNull()).select("news_uid")
-    firsts = (records.filter(F.col("news_uid").isNotNull())
-              .groupBy("news_uid")
+    firsts = (records.groupBy("news_uid", _loose_key())
               .agg(F.min_by(F.struct("seq", "ingest_ts", *CONTENT, *VERDICT), "seq").alias("r"))
               .join(stored, "news_uid", "left_anti")
               .select("news_uid", "r.*"))
-    loose = (records.filter(F.col("news_uid").isNull()).dropDuplicates(["seq"])
-             .select("news_uid", "seq", "ingest_ts", *CONTENT, *VERDICT))
-    new_rows = (firsts.unionByName(loose).crossJoin(F.broadcast(base))
+    new_rows = (firsts.crossJoin(F.broadcast(base))
                 .select((F.col("_base") + F.col("seq") + 1).alias("id"), "news_uid", *CONTENT, *VERDICT,
                         F.col("ingest_ts").alias("first_seen"), F.col("ingest_ts").alias("last_seen"),
                         F.lit(None).cast("timestamp_ntz").alias("processing_date")))
