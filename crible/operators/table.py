@@ -50,6 +50,12 @@ def _loose_key() -> Column:
     return F.when(F.col("news_uid").isNull(), F.col("seq")).alias("_loose")
 
 
+def _new_keys(groups: DataFrame, stored: DataFrame) -> DataFrame:
+    """Groups whose uid is not stored; uid-less groups skip the anti join (NULL-key skew)."""
+    keyed = groups.filter(F.col("news_uid").isNotNull()).join(stored, "news_uid", "left_anti")
+    return keyed.unionByName(groups.filter(F.col("news_uid").isNull()))
+
+
 def _processing_time(now: dt.datetime | None) -> Column:
     return F.col("ingest_ts") if now is None else F.lit(now).cast("timestamp_ntz")
 
@@ -61,9 +67,8 @@ def new_ids(table: DataFrame, records: DataFrame, base: DataFrame | None = None)
     """
     base = id_base(table) if base is None else base
     stored = table.filter(F.col("news_uid").isNotNull()).select("news_uid")
-    rows = (records.groupBy("news_uid", _loose_key()).agg(F.min("seq").alias("first_seq"))
-            .join(stored, "news_uid", "left_anti")
-            .select("first_seq", "news_uid"))
+    firsts = records.groupBy("news_uid", _loose_key()).agg(F.min("seq").alias("first_seq"))
+    rows = _new_keys(firsts, stored).select("first_seq", "news_uid")
     return (rows.crossJoin(F.broadcast(base))
             .select("first_seq", "news_uid", (F.col("_base") + F.col("first_seq") + 1).alias("id")))
 
@@ -89,7 +94,15 @@ def upsert(table: DataFrame, records: DataFrame, now: dt.datetime | None = None,
     stored_keyed = table.filter(F.col("news_uid").isNotNull()).withColumn("_stored", F.lit(True))
     stored_loose = table.filter(F.col("news_uid").isNull())
 
-    joined = stored_keyed.join(agg, "news_uid", "full_outer").crossJoin(F.broadcast(base))
+    # Uid-less groups bypass the join: NULL keys would all land in one
+    # partition of the join.  Both branches reuse the same aggregation exchange.
+    keyed_agg = agg.filter(F.col("news_uid").isNotNull())
+    loose_agg = (agg.filter(F.col("news_uid").isNull())
+                 .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored_keyed.schema.fields
+                           if f.name != "news_uid"], "news_uid", "_first", "_last"))
+    joined = (stored_keyed.join(keyed_agg, "news_uid", "full_outer")
+              .unionByName(loose_agg)
+              .crossJoin(F.broadcast(base)))
     is_stored = F.col("_stored").isNotNull()
     has_records = F.col("_last").isNotNull()
 
@@ -116,10 +129,9 @@ def insert_new(table: DataFrame, records: DataFrame, base: DataFrame | None = No
     """Insert rows for uids not stored yet (and every NULL-uid record); keep stored rows."""
     base = id_base(table) if base is None else base
     stored = table.filter(F.col("news_uid").isNotNull()).select("news_uid")
-    firsts = (records.groupBy("news_uid", _loose_key())
-              .agg(F.min_by(F.struct("seq", "ingest_ts", *CONTENT, *VERDICT), "seq").alias("r"))
-              .join(stored, "news_uid", "left_anti")
-              .select("news_uid", "r.*"))
+    firsts = _new_keys(records.groupBy("news_uid", _loose_key())
+                       .agg(F.min_by(F.struct("seq", "ingest_ts", *CONTENT, *VERDICT), "seq").alias("r")),
+                       stored).select("news_uid", "r.*")
     new_rows = (firsts.crossJoin(F.broadcast(base))
                 .select((F.col("_base") + F.col("seq") + 1).alias("id"), "news_uid", *CONTENT, *VERDICT,
                         F.col("ingest_ts").alias("first_seen"), F.col("ingest_ts").alias("last_seen"),
