@@ -23,7 +23,7 @@ def replay(table: DataFrame, log: DataFrame, terms: DataFrame, meta: DataFrame,
 
 def replay_consume(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Replay the retained log from its start; ``now`` defaults to one second after its last record."""
-    log = tables.read_table(spark, tables_dir, "message_log")
+    log = tables.raw_log(spark, tables_dir)
     if now is None:
         now = log.agg(F.max("ingest_ts")).first()[0] + dt.timedelta(seconds=1)
     terms, meta = training.stand_in(training.prepare(spark, tables_dir))

@@ -20,7 +20,7 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records as decoded (no scoring); exact copies are left to the merges."""
-    raw = tables.read_table(spark, tables_dir, "message_log")
+    raw = tables.raw_log(spark, tables_dir)
     return messages.accepted(consumer.decode_slice(raw, dedupe=False)).select(*consumer.RECORD_COLUMNS)
 
 

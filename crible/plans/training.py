@@ -12,6 +12,36 @@ from crible.operators import features, model as mdl, scoring, sketches
 from crible.sources import model_store
 
 
+# Reference SQL (DuckDB dialect, ``corpus`` as a view) for the split and the
+# n-gram counts; the tests compare the Spark jobs with them.
+STRATIFIED_SPLIT_SQL = """
+WITH c AS (SELECT doc_id, label, md5('42:' || CAST(doc_id AS VARCHAR)) AS h FROM corpus),
+tot AS (SELECT count(*) AS n, (count(*) + 4) // 5 AS t FROM corpus),
+per AS (SELECT label, count(*) AS k FROM c GROUP BY label),
+q AS (SELECT per.label, per.k, ((tot.n - tot.t) * per.k) // tot.n AS base,
+             ((tot.n - tot.t) * per.k) % tot.n AS rem, tot.n, tot.t FROM per, tot),
+lf AS (SELECT (max(n) - max(t)) - sum(base) AS leftover FROM q),
+r AS (SELECT q.*, row_number() OVER (ORDER BY rem DESC, label) AS pos FROM q),
+quota AS (SELECT label, k, base + CASE WHEN pos <= (SELECT leftover FROM lf) THEN 1 ELSE 0 END AS train FROM r),
+ranked AS (SELECT c.doc_id, c.label, row_number() OVER (PARTITION BY c.label ORDER BY c.h, c.doc_id) AS rk FROM c)
+SELECT ranked.doc_id, ranked.label,
+       CASE WHEN ranked.rk <= quota.k - quota.train THEN 'test' ELSE 'train' END AS split
+FROM ranked JOIN quota USING (label)
+"""
+
+TEXT_NGRAMS_SQL = """
+WITH t AS (
+  SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\\p{L}\\p{N}_]{2,}') AS toks FROM corpus
+),
+terms AS (
+  SELECT doc_id, unnest(toks) AS term FROM t
+  UNION ALL
+  SELECT doc_id, unnest(list_transform(range(1, len(toks)), lambda i: toks[i] || ' ' || toks[i + 1])) FROM t
+)
+SELECT doc_id, term, count(*)::BIGINT AS tf FROM terms GROUP BY doc_id, term
+"""
+
+
 @dataclass
 class Prepared:
     """The split corpus and the training-side features every model job needs."""

@@ -16,9 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "crible") -> SparkSession:
-    """A session with the settings the jobs are tuned for (UI off, AQE on)."""
-    return (SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+                  app: str = "crible") -> SparkSession:
+    """A session with the settings the jobs are tuned for (UI off, AQE on).
+
+    ``master=None`` leaves the master to ``spark-submit`` or the environment.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    return (builder.appName(app)
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -24,6 +24,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer tasks than cores.
+
+    A large file written as one row group is read by a single task; CPU-heavy
+    steps such as JSON decoding then run serially.  Scans that already have
+    enough splits are left alone, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retained article log as stored, exact copies included, spread for decoding."""
+    return spread(read_table(spark, tables_dir, "message_log"))
+
+
 def sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sources")
 

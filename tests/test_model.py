@@ -138,3 +138,21 @@ def test_fitted_classifier_matches_newton_solution(spark, data_root):
     assert set(got) == set(want)
     for t, v in want.items():
         assert abs(got[t] - v) <= max(1e-4, 1e-3 * abs(v)), t
+
+
+def _duck_corpus(tables_dir, sql):
+    import duckdb
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW corpus AS SELECT * FROM read_parquet('{tables_dir}/corpus.parquet')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_split_and_ngrams_match_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    want = sorted(_duck_corpus(tables_dir, training.STRATIFIED_SPLIT_SQL))
+    got = sorted(tuple(r) for r in training.stratified_split(spark, tables_dir).collect())
+    assert got == want
+    want = sorted(_duck_corpus(tables_dir, training.TEXT_NGRAMS_SQL))
+    got = sorted(tuple(r) for r in training.text_ngrams(spark, tables_dir).collect())
+    assert got == want
