@@ -40,62 +40,87 @@ def split_quotas(label_counts: dict[str, int], test_share: float = TEST_SHARE) -
     return quotas
 
 
-def stratified_split(corpus: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE,
-                     prefix_chars: int = 3) -> DataFrame:
-    """``doc_id, label, split`` with split ``train`` or ``test`` for every corpus row.
+def split_plan(corpus: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE,
+               prefix_chars: int = 3) -> tuple[DataFrame, dict[str, int], dict[str, int]]:
+    """The split of every corpus row plus the label counts and training quotas.
 
     Rows rank inside their label by ``md5('<seed>:' || doc_id)``.  The hash is
     uniform, so its first ``prefix_chars`` hex digits cut each label into
-    evenly sized buckets: a histogram over (label, prefix) gives each bucket's
-    starting rank, and rows are ranked inside their bucket by a window over
-    (label, prefix).  No task ever holds a whole label.
+    evenly sized buckets.  One aggregation gives the (label, bucket)
+    histogram, at most ``16**prefix_chars`` rows per label: the driver turns
+    it into label counts, quotas and each bucket's starting rank, and rows
+    are ranked inside their bucket by a window over (label, bucket).  No
+    task ever holds a whole label.  Returns ``(split, counts, quotas)``
+    where ``split`` has ``doc_id, label, split`` and ``quotas`` gives the
+    training rows per label.
     """
     keyed = corpus.select("doc_id", "label",
                           F.md5(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string"))).alias("_h"))
     keyed = keyed.withColumn("_b", F.substring("_h", 1, prefix_chars))
-    hist = keyed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    start = F.sum("_n").over(Window.partitionBy("label").orderBy("_b")
-                             .rowsBetween(Window.unboundedPreceding, -1))
-    # One row per (label, bucket): at most 16**prefix_chars rows per label.
-    offsets = hist.select("label", "_b", F.coalesce(start, F.lit(0)).alias("_start"))
-    counts = {r["label"]: r["count"] for r in keyed.groupBy("label").count().collect()}
+    hist = sorted((r["label"], r["_b"], r["_n"])
+                  for r in keyed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_n")).collect())
+    counts: dict[str, int] = {}
+    marks = []
+    for label, bucket, n in hist:
+        start = counts.get(label, 0)
+        marks.append((label, bucket, start))
+        counts[label] = start + n
     quotas = split_quotas(counts, test_share)
-    tests = keyed.sparkSession.createDataFrame(
-        [(c, counts[c] - quotas[c]) for c in counts], "label string, _tests long")
+    marks_df = keyed.sparkSession.createDataFrame(
+        [(label, bucket, start, counts[label] - quotas[label]) for label, bucket, start in marks],
+        "label string, _b string, _start long, _tests long")
     rank = F.row_number().over(Window.partitionBy("label", "_b").orderBy("_h", "doc_id")) - 1
-    ranked = keyed.withColumn("_r", rank).join(F.broadcast(offsets), ["label", "_b"])
-    return (ranked.join(F.broadcast(tests), "label")
-            .select("doc_id", "label",
-                    F.when(F.col("_start") + F.col("_r") < F.col("_tests"), F.lit("test"))
-                    .otherwise(F.lit("train")).alias("split")))
+    ranked = keyed.withColumn("_r", rank).join(F.broadcast(marks_df), ["label", "_b"])
+    split = ranked.select("doc_id", "label",
+                          F.when(F.col("_start") + F.col("_r") < F.col("_tests"), F.lit("test"))
+                          .otherwise(F.lit("train")).alias("split"))
+    return split, counts, quotas
+
+
+def stratified_split(corpus: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE,
+                     prefix_chars: int = 3) -> DataFrame:
+    """``doc_id, label, split`` with split ``train`` or ``test`` for every corpus row (see ``split_plan``)."""
+    return split_plan(corpus, seed, test_share, prefix_chars)[0]
 
 
-def ngrams(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key, term, tf``: unigram and bigram counts per document.
+def ngrams(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
+           carry: tuple[str, ...] = ()) -> DataFrame:
+    """``key, *carry, term, tf``: unigram and bigram counts per document.
 
     Documents are hash-partitioned by ``key`` first: tokenising then runs in
     parallel, and the grouping on ``(key, term)`` (and any later per-document
     window) is satisfied by that partitioning without another shuffle.
+    ``carry`` names per-document columns (such as the label) kept on every row.
     """
-    terms = docs.repartition(key).select(key, F.explode(text.unigrams_and_bigrams(text.tokens(F.col(text_col)))).alias("term"))
-    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    terms = docs.repartition(key).select(
+        key, *carry, F.explode(text.unigrams_and_bigrams(text.tokens(F.col(text_col)))).alias("term"))
+    return terms.groupBy(key, *carry, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def vocabulary(train_ngrams: DataFrame, n_train: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def vocabulary(train_ngrams: DataFrame, n_train: int, size: int = VOCABULARY_SIZE,
+               class_col: str | None = None, classes: tuple[str, ...] = ()) -> DataFrame:
     """Top ``size`` terms by total count (ties by term) with df and idf.
 
-    ``n_train`` is a one-row frame with column ``n``: the number of training
-    documents, including those without terms.
+    ``n_train`` is the number of training documents, including those without
+    terms.  With ``class_col``, one more column ``df_<class>`` per entry of
+    ``classes`` counts the training documents of that class containing the
+    term, from the same aggregation.
     """
-    totals = train_ngrams.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
+    per_class = [F.sum(F.when(F.col(class_col) == c, 1).otherwise(0)).cast("long").alias(f"df_{c}")
+                 for c in classes] if class_col else []
+    totals = train_ngrams.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"),
+                                              *per_class)
     top = totals.orderBy(F.col("total").desc(), F.col("term").asc()).limit(size)
     # At most ``size`` rows remain, so numbering them in one partition is bounded.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("total").desc(), F.col("term").asc())))
-    return (ranked.crossJoin(F.broadcast(n_train))
-            .select(F.col("rank").cast("int").alias("rank"), "term", F.col("total").cast("long").alias("total"),
-                    F.col("df").cast("long").alias("df"),
-                    (F.log((F.col("n") + 1) / (F.col("df") + 1)) + 1).alias("idf")))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "term", F.col("total").cast("long").alias("total"),
+                         F.col("df").cast("long").alias("df"),
+                         (F.log(F.lit(float(n_train + 1)) / (F.col("df") + 1)) + 1).alias("idf"),
+                         *[f"df_{c}" for c in (classes if class_col else ())])
+
+
+VOCABULARY_COLUMNS = ["rank", "term", "total", "df", "idf"]
 
 
 def tfidf(doc_ngrams: DataFrame, vocab: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -29,31 +29,33 @@ TOLERANCE = 1e-12
 ROWS_PER_PARTITION = 50_000
 
 
-def stand_in_terms(vocab: DataFrame, train_ngrams: DataFrame, labels: DataFrame) -> DataFrame:
+def stand_in_terms(vocab_stats: DataFrame, class_rows: dict[str, int]) -> DataFrame:
     """Smoothed log-ratio coefficients: a closed-form model with intercept 0.
 
     ``coef = ln((v+1)/(V+2)) - ln((f+1)/(F+2))`` where v, f count training
-    documents of each class containing the term and V, F all training rows
-    of each class.
+    documents of each class containing the term (``df_verified``,
+    ``df_fake`` of ``vocab_stats``) and V, F all training rows of each class.
     """
-    class_sizes = labels.agg(
-        F.sum(F.when(F.col("label") == POSITIVE, 1).otherwise(0)).alias("_pos_rows"),
-        F.sum(F.when(F.col("label") == NEGATIVE, 1).otherwise(0)).alias("_neg_rows"))
-    in_vocab = train_ngrams.join(F.broadcast(vocab.select("term")), "term").join(labels, "doc_id")
-    per_term = in_vocab.groupBy("term").agg(
-        F.sum(F.when(F.col("label") == POSITIVE, 1).otherwise(0)).alias("_pos_docs"),
-        F.sum(F.when(F.col("label") == NEGATIVE, 1).otherwise(0)).alias("_neg_docs"))
-    coef = (F.log((F.coalesce(F.col("_pos_docs"), F.lit(0)) + 1) / (F.col("_pos_rows") + 2))
-            - F.log((F.coalesce(F.col("_neg_docs"), F.lit(0)) + 1) / (F.col("_neg_rows") + 2)))
-    return (vocab.select("term", "idf").join(per_term, "term", "left").crossJoin(F.broadcast(class_sizes))
-            .select("term", "idf", coef.alias("coef")))
-
-
-def meta_frame(spark, intercept: float | DataFrame, n_train: DataFrame) -> DataFrame:
-    """One metadata row from an intercept and a one-row ``n`` frame."""
+    pos_rows = class_rows.get(POSITIVE, 0)
+    neg_rows = class_rows.get(NEGATIVE, 0)
+    coef = (F.log((F.col(f"df_{POSITIVE}") + 1) / F.lit(float(pos_rows + 2)))
+            - F.log((F.col(f"df_{NEGATIVE}") + 1) / F.lit(float(neg_rows + 2))))
+    return vocab_stats.select("term", "idf", coef.alias("coef"))
+
+
+def meta_frame(spark, intercept: float | DataFrame, n_train: int | DataFrame) -> DataFrame:
+    """One metadata row from an intercept and the training row count.
+
+    Plain values give a local one-row frame that needs no Spark job.
+    """
+    if not isinstance(intercept, DataFrame) and not isinstance(n_train, DataFrame):
+        return spark.createDataFrame(
+            [(float(intercept), NEGATIVE, POSITIVE, int(n_train))],
+            "intercept double, negative_label string, positive_label string, n_train long")
     icpt = (intercept if isinstance(intercept, DataFrame)
             else spark.createDataFrame([(float(intercept),)], "intercept double"))
-    return (icpt.crossJoin(n_train)
+    n = n_train if isinstance(n_train, DataFrame) else spark.createDataFrame([(int(n_train),)], "n long")
+    return (icpt.crossJoin(n)
             .select("intercept", F.lit(NEGATIVE).alias("negative_label"),
                     F.lit(POSITIVE).alias("positive_label"), F.col("n").cast("long").alias("n_train")))
 
@@ -66,13 +68,15 @@ def _to_vector(size: int):
 
 
 def fit(weights: DataFrame, vocab: DataFrame, labels: DataFrame, c: float = DEFAULT_C,
-        max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
+        max_iter: int = MAX_ITER, tol: float = TOLERANCE, n_rows: int | None = None,
+        ) -> tuple[DataFrame, float]:
     """Fit on training features; returns ``(terms, intercept_frame)``.
 
     ``weights``: ``doc_id, term, weight`` of training rows; ``labels``: all
     training rows ``doc_id, label`` (rows without vocabulary terms take part
-    with a zero vector).  Only the vocabulary-sized coefficient vector comes
-    back to the driver.
+    with a zero vector); ``n_rows`` is their number when already known.
+    Only the vocabulary-sized coefficient vector comes back to the driver.
+    Returns the terms and the fitted intercept.
     """
     spark = weights.sparkSession
     size = vocab.count()
@@ -84,7 +88,7 @@ def fit(weights: DataFrame, vocab: DataFrame, labels: DataFrame, c: float = DEFA
     # Each optimiser iteration is one Spark job over the cached rows; size the
     # partitions by row count so small training sets do not pay per-task
     # overhead on every iteration while large ones still spread out.
-    n = labels.count()
+    n = labels.count() if n_rows is None else n_rows
     parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n / ROWS_PER_PARTITION)))
     data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     data.count()
@@ -97,8 +101,7 @@ def fit(weights: DataFrame, vocab: DataFrame, labels: DataFrame, c: float = DEFA
     coef_frame = spark.createDataFrame(list(enumerate(coefs)), "index long, coef double")
     terms = (vocab.select((F.col("rank") - 1).cast("long").alias("index"), "term", "idf")
              .join(coef_frame, "index").select("term", "idf", "coef"))
-    intercept = spark.createDataFrame([(float(model.intercept),)], "intercept double")
-    return terms, intercept
+    return terms, float(model.intercept)
 
 
 def terms_with_intercept(terms: DataFrame, meta: DataFrame) -> DataFrame:

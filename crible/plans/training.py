@@ -44,40 +44,53 @@ SELECT doc_id, term, count(*)::BIGINT AS tf FROM terms GROUP BY doc_id, term
 
 @dataclass
 class Prepared:
-    """The split corpus and the training-side features every model job needs."""
+    """The split corpus and the training-side features every model job needs.
+
+    ``train_ngrams`` (``doc_id, label, term, tf`` of training documents) and
+    ``vocab_stats`` (the vocabulary plus per-class document frequencies) are
+    written once; the vocabulary, the stand-in model and the fitted model
+    all read those copies.  ``class_rows`` and ``n_train`` come from the
+    split's label histogram, so they cost no further job.
+    """
     corpus: DataFrame
     split: DataFrame
-    ngrams: DataFrame
     train_labels: DataFrame
     train_ngrams: DataFrame
-    n_train: DataFrame
-    vocab: DataFrame
+    class_rows: dict[str, int]
+    n_train: int
+    vocab_stats: DataFrame
+
+    @property
+    def vocab(self) -> DataFrame:
+        return self.vocab_stats.select(*features.VOCABULARY_COLUMNS)
 
 
 def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     corpus = tables.corpus(spark, tables_dir)
-    split = features.stratified_split(corpus)
-    grams = features.ngrams(corpus)
+    split, _, quotas = features.split_plan(corpus)
     train_labels = split.filter(F.col("split") == "train").select("doc_id", "label")
-    train_ngrams = grams.join(train_labels.select("doc_id"), "doc_id")
-    n_train = train_labels.agg(F.count(F.lit(1)).alias("n"))
-    vocab = session.materialize(features.vocabulary(train_ngrams, n_train))
-    return Prepared(corpus, split, grams, train_labels, train_ngrams, n_train, vocab)
+    train_docs = corpus.select("doc_id", "text").join(train_labels, "doc_id")
+    train_ngrams = session.materialize(features.ngrams(train_docs, carry=("label",)))
+    n_train = sum(quotas.values())
+    vocab_stats = session.materialize(features.vocabulary(
+        train_ngrams, n_train, class_col="label", classes=(mdl.NEGATIVE, mdl.POSITIVE)))
+    return Prepared(corpus, split, train_labels, train_ngrams, quotas, n_train, vocab_stats)
 
 
 def stand_in(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """The closed-form stand-in model ``(terms, meta)`` built from the training rows."""
-    terms = session.materialize(mdl.stand_in_terms(prep.vocab, prep.train_ngrams, prep.train_labels))
-    meta = session.materialize(mdl.meta_frame(prep.corpus.sparkSession, 0.0, prep.n_train))
+    terms = mdl.stand_in_terms(prep.vocab_stats, prep.class_rows)
+    meta = mdl.meta_frame(prep.corpus.sparkSession, 0.0, prep.n_train)
     return terms, meta
 
 
 def trained(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """The fitted logistic regression ``(terms, meta)``."""
-    weights = features.tfidf(prep.train_ngrams, prep.vocab)
-    terms, intercept = mdl.fit(weights, prep.vocab, prep.train_labels)
+    vocab = prep.vocab
+    weights = features.tfidf(prep.train_ngrams, vocab)
+    terms, intercept = mdl.fit(weights, vocab, prep.train_labels, n_rows=prep.n_train)
     return (session.materialize(terms),
-            session.materialize(mdl.meta_frame(prep.corpus.sparkSession, intercept, prep.n_train)))
+            mdl.meta_frame(prep.corpus.sparkSession, intercept, prep.n_train))
 
 
 def test_texts(prep: Prepared) -> DataFrame:

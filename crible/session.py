@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
@@ -45,14 +46,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def _parquet_safe(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.NullType):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_parquet_safe(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _parquet_safe(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return _parquet_safe(dtype.keyType) and _parquet_safe(dtype.valueType)
+    return True
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 
     Cuts the lineage of results that several later steps read, so they are
     computed once and a lost executor does not trigger their recomputation.
+    The copy is a Parquet table in a new folder under the shared checkpoint
+    folder: one pass computes and writes it, where an RDD checkpoint of an
+    unpersisted plan computes it twice (once for the action, once to save),
+    and later scans get column pruning and row-group statistics.  Schemas
+    Parquet cannot hold (untyped NULL columns) fall back to the checkpoint.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if not _parquet_safe(df.schema):
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    path = run_folder(spark, "materialized")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
