@@ -9,7 +9,7 @@ no-break spaces.  Both are spelled out as explicit character classes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters removed at either end by the Unicode strip.
@@ -36,8 +36,22 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
+def with_tokens(df: DataFrame, text_col: str, name: str) -> DataFrame:
+    """``df`` plus column ``name``: the tokens of ``text_col``, extracted once per row.
+
+    ``unigrams_and_bigrams`` refers to its token array several times; passing
+    it this column instead of the ``tokens`` expression keeps the regular
+    expression from running once per reference.
+    """
+    return df.withColumn(name, tokens(F.col(text_col)))
+
+
 def unigrams_and_bigrams(toks: Column) -> Column:
-    """The tokens followed by each pair of neighbouring tokens joined by a space."""
+    """The tokens followed by each pair of neighbouring tokens joined by a space.
+
+    Give it a token column (see ``with_tokens``), not an expression: the
+    array is referenced three times.
+    """
     rest = F.slice(toks, 2, F.greatest(F.size(toks), F.lit(1)))
     # zip_with pads the shorter array with NULL, so the last pair is (last, NULL).
     pairs = F.zip_with(toks, rest, lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)))

@@ -92,8 +92,8 @@ def ngrams(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
     window) is satisfied by that partitioning without another shuffle.
     ``carry`` names per-document columns (such as the label) kept on every row.
     """
-    terms = docs.repartition(key).select(
-        key, *carry, F.explode(text.unigrams_and_bigrams(text.tokens(F.col(text_col)))).alias("term"))
+    toks = text.with_tokens(docs.repartition(key), text_col, "_toks")
+    terms = toks.select(key, *carry, F.explode(text.unigrams_and_bigrams(F.col("_toks"))).alias("term"))
     return terms.groupBy(key, *carry, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

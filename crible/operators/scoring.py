@@ -42,14 +42,20 @@ def probabilities(texts: DataFrame, terms: DataFrame, meta: DataFrame, key: str
     Terms are exploded with ``explode_outer`` and left-joined to the
     broadcast model, so a text without any known term keeps one row and
     scores ``sigmoid(intercept)`` without a join back to the texts.  Both
-    aggregations group on ``key`` first, so input already partitioned by
-    ``key`` (as deduplicated log records are) is not shuffled again.
+    aggregations group on ``key`` first, so the one shuffle of the texts by
+    ``key`` serves them both (input already partitioned by ``key`` is not
+    shuffled at all).
     """
-    model = F.broadcast(terms.select("term", "idf", "coef"))
-    grams = (texts.select(key, F.explode_outer(text.unigrams_and_bigrams(text.tokens(F.col(text_col))))
-                          .alias("term"))
-             .join(model, "term", "left"))
-    tf = grams.groupBy(key, "term", "idf", "coef").agg(F.count(F.lit(1)).alias("tf"))
+    model = F.broadcast(terms.select(F.col("term").alias("_known"), "idf", "coef"))
+    # Texts are shuffled by key once, before they grow into term rows; both
+    # aggregations below then run without another exchange.
+    toks = text.with_tokens(texts.repartition(key), text_col, "_toks")
+    grams = (toks.select(key, F.explode_outer(text.unigrams_and_bigrams(F.col("_toks"))).alias("term"))
+             .join(model, F.col("term") == F.col("_known"), "left"))
+    # Terms outside the model contribute nothing; grouping on the matched
+    # term folds all of a text's unknown terms into one NULL group, so the
+    # aggregation only holds the text's vocabulary terms.
+    tf = grams.groupBy(key, "_known", "idf", "coef").agg(F.count(F.lit(1)).alias("tf"))
     raw = tf.withColumn("_raw", F.when(F.col("coef").isNotNull(), (F.log(F.col("tf")) + 1) * F.col("idf")))
     sums = raw.groupBy(key).agg(F.sum(F.col("_raw") * F.col("coef")).alias("_dot"),
                                 F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
