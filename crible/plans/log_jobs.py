@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crible import schemas, session, tables
@@ -157,16 +157,49 @@ def score_unscored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("seq", "verification_status", "confidence_score", "scored")
 
 
-def verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Uids whose first and last accepted message differ in verdict, after scoring."""
+def _first_and_last_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uid, after scoring: the first accepted message (``_f``), the last (``_l``), the count.
+
+    One aggregation on the uid; ``min_by``/``max_by`` are combined map-side,
+    so a uid repeated across a large share of the log stays cheap.
+    """
     terms, meta = _stand_in(spark, tables_dir)
     scored = scoring.score_missing(_texts(spark, tables_dir), terms, meta).filter(F.col("news_uid").isNotNull())
-    per_uid = scored.groupBy("news_uid").agg(
-        F.min_by(F.struct("verification_status", "confidence_score"), "seq").alias("_f"),
+    return scored.groupBy("news_uid").agg(
+        F.min_by(F.struct("verification_status", "confidence_score", "scored", "source", "ingest_ts"),
+                 "seq").alias("_f"),
         F.max_by(F.struct("verification_status", "confidence_score"), "seq").alias("_l"),
         F.count(F.lit(1)).alias("messages"))
-    return (per_uid.filter(~F.col("_f.verification_status").eqNullSafe(F.col("_l.verification_status")))
+
+
+def _verdict_changed() -> Column:
+    return ~F.col("_f.verification_status").eqNullSafe(F.col("_l.verification_status"))
+
+
+def verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uids whose first and last accepted message differ in verdict, after scoring."""
+    per_uid = _first_and_last_verdicts(spark, tables_dir)
+    return (per_uid.filter(_verdict_changed())
             .select("news_uid", F.col("_f.verification_status").alias("first_status"),
                     F.col("_l.verification_status").alias("last_status"),
                     F.col("_f.confidence_score").alias("first_score"),
                     F.col("_l.confidence_score").alias("last_score"), "messages"))
+
+
+def publisher_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publisher and month, how often a model verdict is later overturned.
+
+    An article counts when its first accepted message arrived without a
+    score, so its first verdict came from the model; it has changed when
+    its last accepted message carries a different verdict.  The publisher
+    and month are those of the first message.  A high ``changed_share``
+    points at publishers whose prior verdicts, or the model's view of them,
+    no longer hold.  Columns: ``source, month, model_scored, changed,
+    changed_share``.
+    """
+    per_uid = _first_and_last_verdicts(spark, tables_dir).filter(F.col("_f.scored"))
+    return (per_uid.groupBy(F.col("_f.source").alias("source"),
+                            F.trunc(F.to_date(F.col("_f.ingest_ts")), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("model_scored"),
+                 F.sum(_verdict_changed().cast("long")).alias("changed"))
+            .withColumn("changed_share", F.col("changed") / F.col("model_scored")))
