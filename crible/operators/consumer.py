@@ -52,6 +52,13 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 def merge(current: DataFrame, decoded: DataFrame, terms: DataFrame | None, meta: DataFrame | None,
           now: dt.datetime | None = None, base: DataFrame | None = None) -> DataFrame:
-    """The table after merging the accepted records of ``decoded`` into ``current``."""
-    records = materialize(scored_records(decoded, terms, meta).select(*RECORD_COLUMNS))
+    """The table after merging the accepted records of ``decoded`` into ``current``.
+
+    Scoring reads the decoded records in two branches (known and missing
+    scores), so scored records are written once before the merge; without a
+    model the merge reads them once and they stay in the plan.
+    """
+    records = scored_records(decoded, terms, meta).select(*RECORD_COLUMNS)
+    if terms is not None:
+        records = materialize(records)
     return table.upsert(current, records, now=now, base=base)
