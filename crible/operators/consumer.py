@@ -50,15 +50,24 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
             .dropDuplicates(["seq"]))
 
 
-def merge(current: DataFrame, decoded: DataFrame, terms: DataFrame | None, meta: DataFrame | None,
-          now: dt.datetime | None = None, base: DataFrame | None = None) -> DataFrame:
-    """The table after merging the accepted records of ``decoded`` into ``current``.
+def merge_with_records(current: DataFrame, decoded: DataFrame, terms: DataFrame | None,
+                       meta: DataFrame | None, now: dt.datetime | None = None,
+                       base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The merged table and the final accepted records that went into it.
 
     Scoring reads the decoded records in two branches (known and missing
     scores), so scored records are written once before the merge; without a
-    model the merge reads them once and they stay in the plan.
+    model the merge reads them once and they stay in the plan.  Callers that
+    also count or audit the records read the same copy instead of decoding
+    the log again.
     """
     records = scored_records(decoded, terms, meta).select(*RECORD_COLUMNS)
     if terms is not None:
         records = materialize(records)
-    return table.upsert(current, records, now=now, base=base)
+    return table.upsert(current, records, now=now, base=base), records
+
+
+def merge(current: DataFrame, decoded: DataFrame, terms: DataFrame | None, meta: DataFrame | None,
+          now: dt.datetime | None = None, base: DataFrame | None = None) -> DataFrame:
+    """The table after merging the accepted records of ``decoded`` into ``current``."""
+    return merge_with_records(current, decoded, terms, meta, now, base)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crible import session, tables
-from crible.operators import consumer, feeds, messages, reports
+from crible.operators import consumer, feeds, reports
 from crible.plans import feeds as feed_plans
 from crible.plans import training
 from crible.sources.log import ArticleLog
@@ -16,9 +16,15 @@ from crible.sources.log import ArticleLog
 CYCLE_HOURS = 6
 
 
+def replay_with_records(table: DataFrame, log: DataFrame, terms: DataFrame, meta: DataFrame,
+                        now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Merge the whole log into ``table`` at ``now``; the table and the accepted records."""
+    return consumer.merge_with_records(table, consumer.decode_slice(log, dedupe=False), terms, meta, now=now)
+
+
 def replay(table: DataFrame, log: DataFrame, terms: DataFrame, meta: DataFrame, now: dt.datetime) -> DataFrame:
     """Merge the whole log into ``table`` with every record processed at ``now``."""
-    return consumer.merge(table, consumer.decode_slice(log, dedupe=False), terms, meta, now=now)
+    return replay_with_records(table, log, terms, meta, now)[0]
 
 
 def replay_consume(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -45,12 +51,13 @@ def ingest_cycle(spark: SparkSession, tables_dir: str, now: dt.datetime | None =
     extended = log.read()
 
     terms, meta = training.stand_in(training.prepare(spark, tables_dir))
-    table = replay(tables.news(spark, tables_dir), extended, terms, meta, now)
+    table, records = replay_with_records(tables.news(spark, tables_dir), extended, terms, meta, now)
     table.write.mode("overwrite").parquet(f"{root}/table")
     stored = spark.read.parquet(f"{root}/table")
 
     produced = appended.agg(F.count(F.lit(1)).alias("produced"))
-    processed = messages.accepted(messages.decode(extended)).agg(F.count(F.lit(1)).alias("processed"))
+    # The replay's accepted records, already decoded and written once.
+    processed = records.agg(F.count_distinct("seq").alias("processed"))
     recent = (reports.recent_status_counts(stored, now).filter(F.col("scope") == "total")
               .select(F.col("count").alias("recent_total")))
     return produced.crossJoin(processed).crossJoin(recent)
