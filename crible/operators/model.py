@@ -61,10 +61,16 @@ def meta_frame(spark, intercept: float | DataFrame, n_train: int | DataFrame) ->
 
 
 def _to_vector(size: int):
+    """A UDF from ``array<struct<index, weight>>`` to an MLlib sparse vector.
+
+    MLlib needs its vector type, which no built-in function builds from
+    sparse entries.  The UDF is Arrow-batched, so rows cross to Python in
+    column batches rather than one pickled row at a time.
+    """
     def build(entries):
         pairs = sorted((int(e["index"]), float(e["weight"])) for e in (entries or []))
         return SparseVector(size, [p[0] for p in pairs], [p[1] for p in pairs])
-    return F.udf(build, VectorUDT())
+    return F.udf(build, VectorUDT(), useArrow=True)
 
 
 def fit(weights: DataFrame, vocab: DataFrame, labels: DataFrame, c: float = DEFAULT_C,
