@@ -63,6 +63,18 @@ def _text_value(raw: Column, kind: Column) -> Column:
             .otherwise(F.to_json(raw)))
 
 
+def _names_where(conditions: list[tuple[str, Column]]) -> Column:
+    """The names whose condition is true, in the given order.
+
+    Built as a concatenation of one-element arrays rather than
+    ``array_compact``, which is a higher-order ``filter``: those have no
+    generated code, and one of them would take the whole decoding
+    projection out of whole-stage code generation.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in conditions])
+
+
 def decode(log: DataFrame) -> DataFrame:
     """Decode every record; adds the article columns, flags and ``reject_reason``.
 
@@ -112,8 +124,8 @@ def decode(log: DataFrame) -> DataFrame:
     bad = {SCORE_KEY: non_null(SCORE_KEY) & F.col(SCORE_KEY).isNull()}
     for k in DATE_KEYS:
         bad[k] = non_null(k) & F.col(k).isNull()
-    bad_fields = F.array_compact(F.array(*[F.when(bad[k], F.lit(k)) for k in sorted(bad)]))
-    present_keys = F.array_compact(F.array(*[F.when(raw(k).isNotNull(), F.lit(k)) for k in ALL_KEYS]))
+    bad_fields = _names_where([(k, bad[k]) for k in sorted(bad)])
+    present_keys = _names_where([(k, raw(k).isNotNull()) for k in ALL_KEYS])
     df = df.select(*log.columns, "_v", "is_object", "_slice", *schemas.ARTICLE_COLUMNS,
                    F.when(F.col("is_object"), bad_fields).alias("bad_fields"),
                    F.when(F.col("is_object"), present_keys).alias("present_keys"),
