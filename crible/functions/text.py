@@ -58,6 +58,25 @@ def unigrams_and_bigrams(toks: Column) -> Column:
     return F.concat(toks, F.filter(pairs, lambda t: t.isNotNull()))
 
 
+def explode_terms(df: DataFrame, keep: list[str], toks_col: str, outer: bool = False) -> DataFrame:
+    """``*keep, term``: one row per unigram and per bigram of the token column.
+
+    Each token is zipped with its successor (``arrays_zip``; the last one
+    gets NULL) and each pair gives two rows, the token and ``token + ' ' +
+    successor``.  Unlike ``unigrams_and_bigrams`` this uses no higher-order
+    function, so tokenising and exploding stay in one generated-code stage.
+    Rows come per pair, not in ``unigrams_and_bigrams`` order, which only
+    counts care about.  Without ``outer``, NULL terms are dropped; with it
+    every input row keeps at least one row and extra rows have term NULL.
+    """
+    toks = F.col(toks_col)
+    rest = F.slice(toks, 2, F.greatest(F.size(toks), F.lit(1)))
+    pairs = df.select(*keep, F.explode_outer(F.arrays_zip(toks.alias("a"), rest.alias("b"))).alias("_pair"))
+    first, second = F.col("_pair.a"), F.col("_pair.b")
+    terms = pairs.select(*keep, F.explode_outer(F.array(first, F.concat(first, F.lit(" "), second))).alias("term"))
+    return terms if outer else terms.filter(F.col("term").isNotNull())
+
+
 def uid(source_key: Column, title: Column) -> Column:
     """Article identity: hex MD5 of ``source_key::lower(title)`` in UTF-8."""
     return F.md5(F.encode(F.concat(source_key, F.lit("::"), F.lower(title)), "UTF-8"))

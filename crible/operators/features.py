@@ -93,7 +93,7 @@ def ngrams(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
     ``carry`` names per-document columns (such as the label) kept on every row.
     """
     toks = text.with_tokens(docs.repartition(key), text_col, "_toks")
-    terms = toks.select(key, *carry, F.explode(text.unigrams_and_bigrams(F.col("_toks"))).alias("term"))
+    terms = text.explode_terms(toks, [key, *carry], "_toks")
     return terms.groupBy(key, *carry, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -39,8 +39,8 @@ def probabilities(texts: DataFrame, terms: DataFrame, meta: DataFrame, key: str
                   text_col: str = "text") -> DataFrame:
     """``key, p``: probability of the positive class for each text row.
 
-    Terms are exploded with ``explode_outer`` and left-joined to the
-    broadcast model, so a text without any known term keeps one row and
+    Terms are exploded keeping every text and left-joined to the
+    broadcast model, so a text without any known term keeps a row and
     scores ``sigmoid(intercept)`` without a join back to the texts.  Both
     aggregations group on ``key`` first, so the one shuffle of the texts by
     ``key`` serves them both (input already partitioned by ``key`` is not
@@ -50,7 +50,7 @@ def probabilities(texts: DataFrame, terms: DataFrame, meta: DataFrame, key: str
     # Texts are shuffled by key once, before they grow into term rows; both
     # aggregations below then run without another exchange.
     toks = text.with_tokens(texts.repartition(key), text_col, "_toks")
-    grams = (toks.select(key, F.explode_outer(text.unigrams_and_bigrams(F.col("_toks"))).alias("term"))
+    grams = (text.explode_terms(toks, [key], "_toks", outer=True)
              .join(model, F.col("term") == F.col("_known"), "left"))
     # Terms outside the model contribute nothing; grouping on the matched
     # term folds all of a text's unknown terms into one NULL group, so the
