@@ -156,3 +156,21 @@ def test_split_and_ngrams_match_sql(spark, request, which):
     want = sorted(_duck_corpus(tables_dir, training.TEXT_NGRAMS_SQL))
     got = sorted(tuple(r) for r in training.text_ngrams(spark, tables_dir).collect())
     assert got == want
+
+
+def test_explode_terms_edge_cases(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+    from crible.functions import text
+    rows = [(1, None), (2, ""), (3, "a b c"), (4, "solo"), (5, "x aa y bb aa"), (6, "l'été à 4,7% b737")]
+    df = text.with_tokens(spark.createDataFrame(rows, "k int, t string"), "t", "_toks")
+    got = Counter((r["k"], r["term"]) for r in text.explode_terms(df, ["k"], "_toks").collect())
+    want = Counter((k, term) for k, t in rows for term, n in brute.ngrams(t).items() for _ in range(n))
+    assert got == want
+    outer = text.explode_terms(df, ["k"], "_toks", outer=True).groupBy("k").agg(
+        F.count(F.col("term")).alias("terms"), F.count(F.lit(1)).alias("rows")).collect()
+    by_key = {r["k"]: (r["terms"], r["rows"]) for r in outer}
+    assert set(by_key) == {k for k, _ in rows}
+    for k, t in rows:
+        assert by_key[k][0] == sum(brute.ngrams(t).values())
