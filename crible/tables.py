@@ -50,8 +50,15 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retained article log, one row per log position (stored copies collapse)."""
-    return read_table(spark, tables_dir, "message_log").dropDuplicates(["seq"])
+    """The retained article log, one row per log position (stored copies collapse).
+
+    Rows sharing a seq are whole-row copies, so a hash ``distinct`` after
+    partitioning by seq removes them without sorting the log (dropping
+    duplicates on seq alone keeps the string columns through ``first``,
+    which Spark runs as a sort-based aggregate), and the result stays
+    partitioned by seq for the steps keyed on it.
+    """
+    return read_table(spark, tables_dir, "message_log").repartition("seq").distinct()
 
 
 def news(spark: SparkSession, tables_dir: str) -> DataFrame:
