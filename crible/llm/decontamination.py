@@ -12,11 +12,13 @@ distance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache, partial, reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from crible.llm.batches import documents, keep_rows, map_batches, texts_of
 
@@ -31,29 +33,45 @@ ITEMS_PER_PASS = 20_000
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 _rng = np.random.default_rng(20)
-POSITIONS = np.array([np.sort(_rng.choice(STEPS, SAMPLED, replace=False)) for _ in range(REPEATS)])
+#: One position from each stretch of the walk: neighbours often hold the same word.
+POSITIONS = (np.arange(SAMPLED) * STEPS // SAMPLED + _rng.integers(0, STEPS // SAMPLED, (REPEATS, SAMPLED))).tolist()
 FACTORS = _rng.integers(1, 1 << 63, (REPEATS, SAMPLED), dtype=np.uint64) | np.uint64(1)
+#: Walks made at once, few enough to stay in a core's cache.
+WALKS = 1 << 14
 
 
 def word_codes(text: str) -> np.ndarray:
-    """64-bit codes of a text's words, whatever their case and punctuation."""
+    """64-bit codes of a text's words, whatever their case and punctuation.
+
+    They are Python's own hashes, which agree within a process; Spark gives all
+    workers of an application the same hash seed.
+    """
     words = text.encode("utf-8").translate(_PLAIN).split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
 
 
-def keys(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row of keys per repeat, one column per start of a walk.
+def walk(codes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """The word under each walker, step by step.
 
     ``codes`` must go on for ``STEPS`` words after the last start.
     """
     at = starts.copy()
-    out = np.zeros((REPEATS, len(starts)), np.uint64)
     for step in range(STEPS):
-        here = codes[at]
-        for repeat, place in zip(*np.nonzero(POSITIONS == step)):
-            out[repeat] += here * FACTORS[repeat, place]
-        at += ((here >> np.uint64(step)) & np.uint64(1)).astype(at.dtype)
-    return out ^ (out >> np.uint64(29))
+        here = codes.take(at)
+        yield here
+        at += ((here >> np.uint64(step)) & np.uint64(1)).view(np.int64)
+
+
+def keys(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One row of keys per repeat, one column per start of a walk."""
+    out = np.zeros((REPEATS, len(starts)), np.uint64)
+    for begin in range(0, len(starts), WALKS):
+        found = out[:, begin:begin + WALKS]
+        for step, here in enumerate(walk(codes, starts[begin:begin + WALKS])):
+            for repeat, positions in enumerate(POSITIONS):
+                if step in positions:
+                    found[repeat] += here * FACTORS[repeat, positions.index(step)]
+    return out
 
 
 def edits_inside(item: np.ndarray, codes: np.ndarray) -> tuple[int, int]:
@@ -88,13 +106,22 @@ class ItemIndex:
         padded = [np.concatenate([c, np.zeros(STEPS, np.uint64)]) for _, c in self.items]
         begin = np.cumsum([0] + [len(c) for c in padded])
         where = np.array([begin[n] + s for n, s in starts], np.int64)
-        found = keys(np.concatenate(padded), where) if starts else np.zeros((REPEATS, 0), np.uint64)
+        if not starts:
+            padded, where = [np.zeros(STEPS + 1, np.uint64)], np.zeros(0, np.int64)
+        found = keys(np.concatenate(padded), where)
+        steps = np.stack(list(walk(np.concatenate(padded), where)))
+        # A key of few different words meets half the corpus; each item keeps its most telling ones.
+        different = np.array([[len(set(words)) for words in steps[positions].T.tolist()] for positions in POSITIONS])
+        most = np.zeros(len(self.items), np.int64)
+        for column, (item, _) in enumerate(starts):
+            most[item] = max(most[item], different[:, column].max())
         self.windows: list[dict[int, list[tuple[int, int]]]] = [{} for _ in range(REPEATS)]
         self.table = np.zeros((REPEATS, 1 << TABLE_BITS), bool)
         for repeat in range(REPEATS):
-            for key, window in zip(found[repeat].tolist(), starts):
-                self.windows[repeat].setdefault(key, []).append(window)
-            self.table[repeat, (found[repeat] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
+            for key, window, words in zip(found[repeat].tolist(), starts, different[repeat]):
+                if words == most[window[0]]:
+                    self.windows[repeat].setdefault(key, []).append(window)
+                    self.table[repeat, key >> 64 - TABLE_BITS] = True
 
     def matches(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
         """Per text ``(item, first word, end word, edits)`` of every benchmark passage in it."""
@@ -112,14 +139,18 @@ class ItemIndex:
                 for item, offset in self.windows[repeat].get(int(found[repeat, at]), ()):
                     places.add((at, item, offset))
         done: dict[tuple[int, int], int] = {}
+        tried: dict[tuple[int, int], int] = {}
         for at, item, offset in sorted(places):
             number, wanted = self.items[item]
             doc = int(np.searchsorted(begin, at, "right")) - 1
             if at < done.get((doc, item), 0):
                 continue
             slack = int(self.max_edits * len(wanted)) + 1
-            low = max(int(begin[doc]), at - offset - slack, done.get((doc, item), 0))
-            high = min(int(begin[doc + 1]), at - offset + len(wanted) + slack)
+            if abs(at - offset - tried.get((doc, item), -slack - 1)) <= slack:
+                continue  # that stretch was inside the last one
+            tried[doc, item] = at - offset
+            low = max(int(begin[doc]), at - offset - 2 * slack, done.get((doc, item), 0))
+            high = min(int(begin[doc + 1]), at - offset + len(wanted) + 2 * slack)
             edits, end = edits_inside(wanted, joined[low:high])
             if edits <= self.max_edits * len(wanted):
                 _, length = edits_inside(wanted[::-1], joined[low:low + end][::-1])
@@ -128,12 +159,18 @@ class ItemIndex:
         return out
 
 
-def _indexes(items: DataFrame, max_edits: float) -> list[ItemIndex]:
+@lru_cache(maxsize=2)
+def item_index(items: tuple[tuple[int, str], ...], max_edits: float) -> ItemIndex:
+    """One index per worker process, since word codes hold within a process only."""
+    return ItemIndex(list(items), max_edits)
+
+
+def _blocks(items: DataFrame) -> list[tuple[tuple[int, str], ...]]:
     """The items in blocks of bounded size, each for one pass over the documents."""
     known = items.where("item_id is not null and text is not null").select(items["item_id"].cast("long"), "text").distinct()
     blocks = -(-known.count() // ITEMS_PER_PASS)
-    return [ItemIndex(sorted(map(tuple, known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect())),
-                      max_edits) for b in range(blocks)] or [ItemIndex([], max_edits)]
+    return [tuple(sorted(map(tuple, known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect())))
+            for b in range(blocks)] or [()]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
@@ -145,23 +182,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> Dat
     match nothing, items below ``MIN_WORDS`` words are no evidence and are
     passed over; repeated documents are each reported; empty tables give no rows.
     """
-    def passage(index: ItemIndex):
+    def passages(block):
+        index = item_index(block, max_edits)
+
         def work(batch: pa.RecordBatch):
             rows = [(doc, *m) for doc, found in zip(batch.column("doc_id").to_pylist(), index.matches(texts_of(batch)))
                     for m in found]
             return [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)]
         return work
 
-    found = None
-    for index in _indexes(items, max_edits):
-        part = map_batches(documents(docs), "doc_id long, item_id long, first_word long, end_word long, edits long",
-                           lambda index=index: passage(index))
-        found = part if found is None else found.union(part)
-    return found
+    found = [map_batches(documents(docs), "doc_id long, item_id long, first_word long, end_word long, edits long",
+                         partial(passages, block)) for block in _blocks(items)]
+    return reduce(DataFrame.union, found)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
     """The rows of ``docs``, all columns, without a benchmark passage."""
-    for index in _indexes(items, max_edits):
-        docs = keep_rows(docs, lambda index=index: lambda batch: [not m for m in index.matches(texts_of(batch))])
-    return docs
+    def clean(block):
+        index = item_index(block, max_edits)
+        return lambda batch: [not found for found in index.matches(texts_of(batch))]
+
+    return reduce(lambda kept, block: keep_rows(kept, partial(clean, block)), _blocks(items), docs)

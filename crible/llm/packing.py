@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from crible.llm.batches import documents, map_batches, steps, texts_of
 from crible.session import materialize
 
-#: Word encodings kept per task; the cache starts anew beyond it.
+#: Word encodings kept per worker process; the cache starts anew beyond it.
 CACHED_WORDS = 500_000
 #: BM25's term saturation and length normalisation.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
@@ -79,14 +80,20 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         words = [t.encode("utf-8").split() for t in texts]
-        self._learn({w for ws in words for w in ws if w not in self.known})
+        self._learn(set().union(*words) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str, dtype: str) -> WordEncoder:
+    """One encoder per worker process, so that tasks share its word encodings."""
+    return WordEncoder(tokenizer_file, dtype)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, dtype: str, end_id: int) -> DataFrame:
     """``doc_id, ids``: every text's token ids and the closing id; a NULL text is empty."""
     def start():
-        encoder, end = WordEncoder(tokenizer_file, dtype), np.array([end_id], dtype).tobytes()
+        encoder, end = word_encoder(tokenizer_file, dtype), np.array([end_id], dtype).tobytes()
         return lambda batch: [batch.column("doc_id"),
                               pa.array([ids + end for ids in encoder.encode(texts_of(batch))], pa.binary())]
 
