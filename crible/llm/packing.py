@@ -11,6 +11,7 @@ only the final sequence of a shard is padded.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from crible.llm.batches import documents, map_batches, steps, texts_of
 from crible.session import materialize
 
 #: Word encodings kept per worker process; the cache starts anew beyond it.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 900_000
 #: BM25's term saturation and length normalisation.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 #: A document is looked up by its most telling terms; this many find its neighbours.
@@ -31,69 +32,58 @@ QUERY_TERMS = 12
 NEIGHBOURS = 8
 
 
-class WordEncoder:
-    """Token ids of texts, from encodings of their blank-separated words.
+class WordIds(dict):
+    """Packed token ids by word, encoded when first asked for.
 
     The tokenizer lower-cases, drops white space and lets no token cross it, so
-    a text's ids are those of its words in a row.  It also parts letters from
-    punctuation, so a word is encoded once for all its capitals and commas.
+    a text's ids are those of its blank-separated words in a row.  It also parts
+    letters from punctuation: a word is encoded once for all its capitals and
+    closing marks, and one of letters only goes straight to the model.
     """
 
     def __init__(self, tokenizer_file: str, dtype: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.dtype = np.dtype(dtype)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-
-    def _each(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(words, found))
-
-    def _letters(self, words: list[bytes]) -> None:
-        """Encode words of letters only, many in one text: each ends at its word-end token."""
-        for at in range(0, len(words), 100):
-            part = words[at:at + 100]
-            ids = np.array(self.tokenizer.encode(b" ".join(part).decode("utf-8"), add_special_tokens=False).ids)
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) != len(part):
-                self._each(part)
-                continue
-            packed, cuts = ids.astype(self.dtype).tobytes(), (ends * self.dtype.itemsize).tolist()
-            self.known.update(zip(part, (packed[a:b] for a, b in zip([0, *cuts], cuts))))
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {}
-        for word in words:
-            stem = word.rstrip(b".,")
-            if stem and stem.decode("utf-8").isalpha():
-                parts[word] = stem.lower(), word[len(stem):]
-        self._letters([w for w in {stem for stem, _ in parts.values()} if w not in self.known])
-        self._each([w for w in (words - parts.keys()) | {mark for _, mark in parts.values()} if w not in self.known])
-        self.known.update((word, self.known[stem] + self.known[mark]) for word, (stem, mark) in parts.items())
+        self.model = self.tokenizer.model
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.pack = "<%dH" if dtype == "<u2" else "<%dI"
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,").lower()
+        text = stem.decode("utf-8")
+        if not text.isalpha():
+            ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+            found = struct.pack(self.pack % len(ids), *ids)
+        elif stem == word:
+            if not stem.isascii():
+                [(text, _)] = self.bytes.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
+            ids = [token.id for token in self.model.tokenize(text)]
+            found = struct.pack(self.pack % len(ids), *ids)
+        else:
+            found = self[stem] + (self[word[len(stem):]] if len(stem) < len(word) else b"")
+        self[word] = found
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed as little-endian integers of ``dtype``."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = [t.encode("utf-8").split() for t in texts]
-        self._learn(set().union(*words) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        """The ids of each text as little-endian integers."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, text.encode("utf-8").split())) for text in texts]
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_file: str, dtype: str) -> WordEncoder:
-    """One encoder per worker process, so that tasks share its word encodings."""
-    return WordEncoder(tokenizer_file, dtype)
+def word_ids(tokenizer_file: str, dtype: str) -> WordIds:
+    """One table per worker process, so that tasks share its words."""
+    return WordIds(tokenizer_file, dtype)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, dtype: str, end_id: int) -> DataFrame:
     """``doc_id, ids``: every text's token ids and the closing id; a NULL text is empty."""
     def start():
-        encoder, end = word_encoder(tokenizer_file, dtype), np.array([end_id], dtype).tobytes()
+        encoder, end = word_ids(tokenizer_file, dtype), np.array([end_id], dtype).tobytes()
         return lambda batch: [batch.column("doc_id"),
                               pa.array([ids + end for ids in encoder.encode(texts_of(batch))], pa.binary())]
 
