@@ -26,12 +26,12 @@ MONTHS = {
 RFC2822_PATTERN = (
     r"^\s*(?:(?i:mon|tue|wed|thu|fri|sat|sun)[a-zA-Z]*\s*,\s*|(?i:mon|tue|wed|thu|fri|sat|sun)\s+)?"
     r"(\d{1,2})\s+([A-Za-z]+)\s+(\d{4}|\d{2})\s+(\d{1,2}):(\d{2})(?::(\d{2}))?"
-    r"(?:\s+(?:[+-]\d{4}|(?i:GMT|UTC|UT|[AECMP][SD]T)))?\s*$"
+    r"(?:\s+(?:[+-]\d{4}|(?i:GMT|UTC|UT|[AECMP][SD]T)))?\s*\z"
 )
 
 # YYYY-MM-DD, 'T' or space, HH:MM[:SS[.fraction]], optional Z or +-HH:MM.
 ISO_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(?:Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(?:Z|[+-]\d{2}:\d{2})?\z"
 )
 
 
@@ -44,7 +44,7 @@ def _month_number(name: Column) -> Column:
 
 def _part(parts: Column, i: int) -> Column:
     piece = F.element_at(parts, i)
-    return F.when(piece != "", piece.cast("int"))
+    return F.when(piece != "", piece.try_cast("int"))
 
 
 def _assemble(year, month, day, hour, minute, seconds) -> Column:

@@ -84,8 +84,8 @@ def item_date(pub_date, fetched_at):
     return F.coalesce(dates.parse_rfc2822(pub_date), fetched_at)
 
 
-def shape_articles(items: DataFrame, sources: DataFrame) -> DataFrame:
-    """Article columns for item rows carrying ``fetched_at``; adds priors and rank."""
+def shape_articles(items: DataFrame, sources: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Article columns for item rows carrying ``fetched_at``; adds priors and rank, keeps ``extra``."""
     title, summary = item_fields(F.col("title"), F.col("description"))
     pub = item_date(F.col("pub_date"), F.col("fetched_at"))
     priors = broadcast_if_small(sources.select(
@@ -93,7 +93,7 @@ def shape_articles(items: DataFrame, sources: DataFrame) -> DataFrame:
         F.col("prior_status").alias("_status"), F.col("prior_score").alias("_score")))
     shaped = items.withColumn("title", title).withColumn("summary", summary).withColumn("publication_date", pub)
     return (shaped.join(priors, "source_key")
-            .select("poll_id", "source_key", "source_rank", "item_pos",
+            .select(*extra, "poll_id", "source_key", "source_rank", "item_pos",
                     text.uid(F.col("source_key"), F.col("title")).alias("news_uid"),
                     "title", "summary", F.col("_source").alias("source"),
                     "publication_date", F.col("publication_date").alias("event_date"),

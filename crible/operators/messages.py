@@ -38,6 +38,7 @@ BAD_SCORE = "bad_score"
 BAD_DATE = "bad_date"
 
 DEFAULT_STATUS = "pending"
+END_MARK = "end of record"
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 NUMERIC_VARIANTS = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
@@ -85,9 +86,15 @@ def decode(log: DataFrame) -> DataFrame:
 
     Each stage is a named column so that every parse runs once per row.
     """
-    df = (log.withColumn("_v", F.try_parse_json(F.col("value")))
-          .withColumn("is_object", F.coalesce(F.col("_v").isNotNull()
-                                              & F.ltrim(F.col("value")).startswith("{"), F.lit(False))))
+    # Of a repeated key the last value counts, as in most JSON readers.
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value.  Between a bracket and an end mark
+    # anything else in the text breaks the array or makes it longer.
+    df = log.withColumn("_a", F.try_parse_json(F.concat(F.lit("["), "value", F.lit(f', "{END_MARK}"]'))))
+    whole = ((F.try_variant_get("_a", "$[1]", "string") == END_MARK)
+             & F.try_variant_get("_a", "$[2]", "variant").isNull())
+    df = (df.withColumn("_v", F.when(whole, F.try_variant_get("_a", "$[0]", "variant"))).drop("_a")
+          .withColumn("is_object", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))))
     for k in ALL_KEYS:
         df = df.withColumn(f"_r_{k}", F.when(F.col("is_object"), F.variant_get(F.col("_v"), f"$.{k}", "variant")))
     for k in ALL_KEYS:

@@ -1,21 +1,18 @@
 """Exact global positions without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-partitioned and sorted on the order keys, each
-partition's row count is collected (one small row per partition), and a
-vectorised pass numbers the rows from the partition's offset.  The numbered
-result is checkpointed, so later steps never re-run the range sampling.
+Instead the rows are range-partitioned and sorted on the order keys, the
+result is written once, and each partition's row count is collected (one small
+row per partition) to give its offset.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crible.session import materialize
 
@@ -25,30 +22,11 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "positio
 
     Ties on the order keys must not occur (include a unique key last).
     """
-    pid = "_position_pid"
-    ordered = (df.repartitionByRange(*order_cols)
-               .sortWithinPartitions(*order_cols)
-               .withColumn(pid, F.spark_partition_id())
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    counts = sorted((r[pid], r["count"]) for r in ordered.groupBy(pid).count().collect())
-    offsets, running = {}, start
-    for p, c in counts:
-        offsets[p] = running
-        running += c
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[int, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{name: pd.Series(dtype="int64")}).drop(columns=[pid])
-                continue
-            p = int(pdf[pid].iat[0])
-            first = offsets[p] + seen.get(p, 0)
-            seen[p] = seen.get(p, 0) + len(pdf)
-            pdf[name] = range(first, first + len(pdf))
-            yield pdf.drop(columns=[pid])
-
-    out_schema = T.StructType([f for f in df.schema.fields] + [T.StructField(name, T.LongType())])
-    numbered = materialize(ordered.mapInPandas(number, out_schema))
-    ordered.unpersist()
-    return numbered
+    ordered = materialize(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+                          .withColumn("_row", F.monotonically_increasing_id()))
+    # The id holds the partition above its lowest 33 bits and the row's place below.
+    partition, place = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
+    counts = sorted((r[0], r[1]) for r in ordered.groupBy(partition.alias("p")).count().collect())
+    before = dict(zip((p for p, _ in counts), accumulate((n for _, n in counts), initial=start)))
+    offsets = F.array(*(F.lit(before.get(p, 0)).cast("long") for p in range(counts[-1][0] + 1 if counts else 1)))
+    return ordered.withColumn(name, F.element_at(offsets, partition.cast("int") + 1) + place).drop("_row")

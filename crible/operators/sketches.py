@@ -1,49 +1,18 @@
-"""Frequent terms with bounded memory (a mergeable Misra-Gries summary).
-
-Each partition counts its terms and keeps only its ``capacity`` heaviest
-counters, lowering every kept counter by the first dropped count.  Summing
-the partition summaries per term then undercounts any term by at most
-``N / (capacity + 1)`` where ``N`` is the total count, whatever the number of
-partitions, and at most ``capacity`` rows per partition are shuffled.  With
-the default capacity of 2,000 that is under 0.05% of ``N``.
-"""
+"""Frequent terms with bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_CAPACITY = 2000
-
-
-def _summaries(capacity: int):
-    # Self-contained so that it ships to Python workers by value.
-    def reduce(counts: dict[str, int]) -> dict[str, int]:
-        if len(counts) <= capacity:
-            return counts
-        ranked = sorted(counts.items(), key=lambda kv: -kv[1])
-        cut = ranked[capacity][1]
-        return {t: c - cut for t, c in ranked[:capacity] if c - cut > 0}
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        for pdf in batches:
-            for term, tf in pdf.groupby("term", sort=False)["tf"].sum().items():
-                counts[term] = counts.get(term, 0) + int(tf)
-            if len(counts) > 4 * capacity:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        yield pd.DataFrame({"term": list(counts.keys()), "count": list(counts.values())},
-                           columns=["term", "count"]).astype({"count": "int64"})
-    return summarise
 
+def top_terms(ngrams: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """``term, est_total``: the ``k`` heaviest terms of ``term, tf`` rows, estimated.
 
-def top_terms(ngrams: DataFrame, k: int = 100, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """``term, est_total``: the ``k`` heaviest terms of ``term, tf`` rows, estimated."""
-    summary = ngrams.select("term", "tf").mapInPandas(_summaries(capacity), "term string, count long")
-    merged = summary.groupBy("term").agg(F.sum("count").alias("est"))
-    return (merged.orderBy(F.col("est").desc(), F.col("term").asc()).limit(k)
-            .select("term", F.col("est").cast("double").alias("est_total")))
+    The sketch keeps ``tracked`` terms, whatever the size of the corpus; with
+    the default its estimates are off by well under 0.1% of all occurrences.
+    """
+    occurrences = ngrams.select(F.explode(F.array_repeat("term", F.col("tf").cast("int"))).alias("term"))
+    top = occurrences.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("est_total")))

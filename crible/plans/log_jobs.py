@@ -19,9 +19,13 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted records as decoded (no scoring); exact copies are left to the merges."""
+    """Accepted records as decoded (no scoring); exact copies are left to the merges.
+
+    Merges branch on them, so they are written once.
+    """
     raw = tables.raw_log(spark, tables_dir)
-    return messages.accepted(consumer.decode_slice(raw, dedupe=False)).select(*consumer.RECORD_COLUMNS)
+    return session.materialize(
+        messages.accepted(consumer.decode_slice(raw, dedupe=False)).select(*consumer.RECORD_COLUMNS))
 
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +157,7 @@ def abstain_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_unscored(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms, meta = _stand_in(spark, tables_dir)
-    scored = scoring.score_missing(_texts(spark, tables_dir), terms, meta)
+    scored = scoring.score_missing(session.materialize(_texts(spark, tables_dir)), terms, meta)
     return scored.select("seq", "verification_status", "confidence_score", "scored")
 
 
@@ -164,7 +168,7 @@ def _first_and_last_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     so a uid repeated across a large share of the log stays cheap.
     """
     terms, meta = _stand_in(spark, tables_dir)
-    scored = scoring.score_missing(_texts(spark, tables_dir), terms, meta).filter(F.col("news_uid").isNotNull())
+    scored = scoring.score_missing(session.materialize(_texts(spark, tables_dir)), terms, meta).filter(F.col("news_uid").isNotNull())
     return scored.groupBy("news_uid").agg(
         F.min_by(F.struct("verification_status", "confidence_score", "scored", "source", "ingest_ts"),
                  "seq").alias("_f"),

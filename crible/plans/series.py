@@ -103,22 +103,20 @@ def poll_cycle_series(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("source_key", F.col("poll_id.cycle").alias("cycle"), F.col("poll_id.poll_id_orig").alias("poll_id"),
                      "fetched_at", (F.col("_p") + 1).alias("item_pos"), F.col("_i.title").alias("title"),
                      F.col("_i.description").alias("description"), F.col("_i.pub_date").alias("pub_date")))
-    articles = feeds.shape_articles(items, srcs).join(
-        items.select("cycle", "poll_id", "source_key", "item_pos"), ["poll_id", "source_key", "item_pos"])
-    encoded = messages.encode(articles)
+    encoded = messages.encode(feeds.shape_articles(items, srcs, extra=("cycle",)))
 
     retained = tables.message_log(spark, tables_dir)
     top = retained.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("_top"))
     numbered = with_position(encoded.select("cycle", "poll_id", "source_rank", "item_pos", "source_key", "value"),
                              ["cycle", "poll_id", "source_rank", "item_pos"], name="_pos")
-    cyc_now = F.broadcast(cyc.select("cycle", "now"))
+    cyc_now = broadcast_if_small(cyc.select("cycle", "now"))
     appended = (numbered.crossJoin(F.broadcast(top)).join(cyc_now, "cycle")
                 .select((F.col("_top") + F.col("_pos")).alias("seq"), F.col("now").alias("ingest_ts"),
                         F.col("source_key").alias("msg_key"), "value", "cycle"))
     log = retained.withColumn("cycle", F.lit(0).cast("long")).unionByName(appended)
 
     terms, meta = training.stand_in(training.prepare(spark, tables_dir))
-    decoded = consumer.decode_slice(log.drop("cycle")).join(log.select("seq", "cycle"), "seq")
+    decoded = consumer.decode_slice(log)
     scored = session.materialize(consumer.scored_records(decoded, terms, meta)
                                  .select(*consumer.RECORD_COLUMNS, "cycle"))
 

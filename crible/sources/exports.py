@@ -35,7 +35,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_parquet_by_day(df: DataFrame, path: str, date_col: str = "publication_date") -> None:
     """Overwrite ``path`` with ``df`` as Parquet partitioned by the wall-clock day."""
     (df.withColumn("day", F.to_date(date_col))
-     .repartition("day")
+     # Rebalancing gathers a day's rows but splits days too large for one task.
+     .hint("rebalance", "day")
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 

@@ -6,7 +6,8 @@ on any file system the cluster mounts (HDFS, object stores, local disk).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -20,6 +21,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a stored Parquet table as a stream, whether it is a single file or a folder of files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path``, replacing it."""
     fs, p = _fs_and_path(spark, path)

@@ -12,8 +12,8 @@ that resumes after its last committed record.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,22 +55,13 @@ class ArticleLog:
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The log as an unbounded stream from its earliest record."""
-        def source(path: str, glob: str | None = None) -> DataFrame:
-            reader = self.spark.readStream.schema(schemas.MESSAGE_LOG)
-            if glob:
-                reader = reader.option("pathGlobFilter", glob)
-            if max_files_per_trigger:
-                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-            return reader.parquet(path).select(*LOG_COLUMNS)
-
         parts = []
         if self.retained:
-            if os.path.isdir(self.retained.replace("file:", "", 1)):
-                parts.append(source(self.retained))
-            else:
-                parent, name = self.retained.rstrip("/").rsplit("/", 1)
-                parts.append(source(parent, name))
-        parts.append(source(f"{self.segments_dir}/*"))
+            parts.append(fs.stream_parquet(self.spark, self.retained, schemas.MESSAGE_LOG, max_files_per_trigger))
+        reader = self.spark.readStream.schema(schemas.MESSAGE_LOG)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        parts.append(reader.parquet(f"{self.segments_dir}/*").select(*LOG_COLUMNS))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -87,8 +78,10 @@ class ArticleLog:
         """
         name = segment or uuid.uuid4().hex[:12]
         path = f"{self.segments_dir}/segment={name}"
-        existing = self.read() if segment is None else self._read_excluding(path)
-        top = existing.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("_top"))
+        stored = [*([self.retained] if self.retained else []), *(p for p in self._segments() if p != path)]
+        seqs = [self.spark.read.schema(schemas.MESSAGE_LOG).parquet(p).select("seq") for p in stored]
+        top = (reduce(DataFrame.union, seqs, self.spark.createDataFrame([], "seq long"))
+               .agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("_top")))
         numbered = with_position(records, order_cols, name="_pos")
         out = (numbered.crossJoin(F.broadcast(top))
                .withColumn("seq", F.col("_top") + F.col("_pos"))
@@ -97,11 +90,5 @@ class ArticleLog:
         out.write.mode("overwrite").parquet(path)
         return path
 
-    def _read_excluding(self, path: str) -> DataFrame:
-        keep = [p for p in self._segments() if p != path]
-        base = ArticleLog(self.spark, self.segments_dir, self.retained)
-        base._segments = lambda: keep
-        return base.read()
-
     def segment(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)

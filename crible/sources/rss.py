@@ -27,10 +27,11 @@ XML_OPTIONS = {
 
 # Prolog (declaration, comments, processing instructions, doctype), then the
 # root element's name.
-_PROLOG = r"^\s*(?:<\?(?:(?!\?>)[\s\S])*\?>\s*|<!--(?:(?!-->)[\s\S])*-->\s*|<!DOCTYPE[^>\[]*(?:\[[\s\S]*?\])?\s*>\s*)*"
+_PROLOG = r"^\s*+(?:<\?[\s\S]*?\?>\s*+|<!--[\s\S]*?-->\s*+|<!DOCTYPE[^>\[]*(?:\[[\s\S]*?\])?\s*>\s*)*"
 ROOT_NAME = _PROLOG + r"<([^\s/>!?]+)"
 # The last closing tag, followed only by whitespace, comments or processing instructions.
-_TRAILER = r"(?:\s|<!--(?:(?!-->)[\s\S])*-->|<\?(?:(?!\?>)[\s\S])*\?>)*$"
+# Possessive repeats keep long runs of blanks off the matcher's stack.
+_TRAILER = r"(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*+\z"
 LAST_CLOSE = r"</([^\s>]+)\s*>" + _TRAILER
 EMPTY_ROOT = _PROLOG + r"<[^\s/>!?]+[^>]*/>" + _TRAILER
 
@@ -50,18 +51,22 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     document order, empty for a document without items and NULL for a failed
     response.  Parsing runs only for responses that came back below 400.
     """
+    # A byte-order mark may precede the prolog; it is no part of the document.
+    body = F.regexp_replace("body", "^\uFEFF", "")
     answered = F.col("http_status").isNotNull() & F.col("body").isNotNull()
     ok_status = answered & (F.col("http_status") < 400)
-    parsed = F.when(ok_status, parse_body(F.col("body")))
-    with_doc = snapshots.withColumn("_doc", parsed)
+    parsed = F.when(ok_status, parse_body(body))
+    # The marker column keeps the optimizer from moving filters on the parsed
+    # columns below this point, where each mention would parse the body again.
+    with_doc = snapshots.withColumn("_doc", parsed).withColumn("_slice", F.spark_partition_id())
     # The XML reader stops at the end of the root element; content after it
     # still makes the document malformed.
-    body = F.col("body")
     closes_root = ((F.regexp_extract(body, LAST_CLOSE, 1) == F.regexp_extract(body, ROOT_NAME, 1))
                    & (F.regexp_extract(body, ROOT_NAME, 1) != "")) | body.rlike(EMPTY_ROOT)
     malformed = (F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
                  | (F.trim(body) == "") | ~closes_root)
-    reason = (F.when(~answered, F.lit(NO_RESPONSE))
+    reason = (F.when(F.col("_slice") < 0, F.lit(None).cast("string"))
+              .when(~answered, F.lit(NO_RESPONSE))
               .when(F.col("http_status") >= 400, F.lit(HTTP_ERROR))
               .when(malformed, F.lit(MALFORMED)))
     items = F.transform(
@@ -75,4 +80,4 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     return (with_doc
             .withColumn("reason", reason)
             .withColumn("items", F.when(F.col("reason").isNull(), items))
-            .drop("_doc"))
+            .drop("_doc", "_slice"))

@@ -1,13 +1,14 @@
 """The article consumer as a Structured Streaming query.
 
-The log is read as a stream; each micro-batch goes through
-``foreachBatch``: records at or below the high-water mark are dropped,
-rejected records are written to the dead-letter output, accepted ones are
-scored when they arrive without a score and merged into the table, which is
-written as a new version named by the batch id.  The commit marker (see
-``Ledger``) is written last, so a batch replayed after a failure either
-finds its marker and does nothing or rewrites its own outputs.  The only
-state is the table itself plus the marker, so restarts need nothing else.
+The log is read as a stream; each micro-batch goes through ``foreachBatch``:
+rejected records are written to the dead-letter output, accepted ones are scored
+when they arrive without a score and reduced to those that can decide a merge,
+per article the first and the last.  That is all a batch writes.  The table is
+the starting table merged with the changes of all committed batches; a merge
+goes by log position, so batches may arrive in any order and repeat records.
+Now and then the changes are folded into one set.  The commit marker (see
+``Ledger``) is written last, so a batch replayed after a failure either finds
+its marker and does nothing or rewrites its own outputs.
 """
 
 from __future__ import annotations
@@ -16,24 +17,28 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crible import schemas
 from crible.operators import consumer
+from crible.operators import table as article_table
 from crible.sources import model_store
 from crible.sources.log import ArticleLog
 from crible.streaming.ledger import Ledger
 
+#: Batches after which their changes are folded into one set.
+FOLD_EVERY = 32
+
 
 class Consumer:
-    """Streams ``log`` into a versioned table rooted at ``root``.
+    """Streams ``log`` into changes to a table, rooted at ``root``.
 
     ``initial`` is the table before the first batch; ``model_path`` a saved
-    model (or ``None`` to store records without scoring).
+    model (or ``None`` to store records without scoring).  With ``merges`` off
+    only dead letters are kept.
     """
 
     def __init__(self, spark: SparkSession, log: ArticleLog, initial: DataFrame, root: str,
-                 model_path: str | None = None, now: dt.datetime | None = None):
+                 model_path: str | None = None, now: dt.datetime | None = None, merges: bool = True):
         self.spark = spark
         self.log = log
         self.initial = initial
@@ -41,52 +46,45 @@ class Consumer:
         self.ledger = Ledger(spark, self.root)
         self.model_path = model_path
         self.now = now
+        self.merges = merges
 
     # -- state -------------------------------------------------------------
+    def changes(self) -> DataFrame | None:
+        """Records of all committed batches that can decide a merge."""
+        paths = self.ledger.paths_since_fold("changes")
+        return self.spark.read.parquet(*paths) if paths else None
+
     def table(self) -> DataFrame:
-        last = self.ledger.last()
-        if last is None or last.get("table") is None:
-            return self.initial
-        return self.spark.read.schema(schemas.NEWS).parquet(last["table"])
+        changes = self.changes()
+        return self.initial if changes is None else article_table.upsert(self.initial, changes, now=self.now)
 
     def dead_letters(self) -> DataFrame:
         paths = self.ledger.committed_paths("dead_letters")
         if not paths:
             return self.spark.createDataFrame(
                 [], "seq long, ingest_ts timestamp_ntz, msg_key string, value string, reject_reason string")
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*paths).dropDuplicates(["seq"])
 
     # -- one micro-batch -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.is_committed(batch_id):
             return
-        spark = self.spark
-        last = self.ledger.last()
-        hwm = None if last is None else last.get("hwm")
-        if last is None:
-            base_value = int(self.initial.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-            current = self.initial
-            table_path = None
-        else:
-            base_value = int(last["base"])
-            table_path = last.get("table")
-            current = self.table()
-        decoded = consumer.decode_slice(batch.select(*schemas.MESSAGE_LOG.fieldNames()), hwm, dedupe=False)
+        decoded = consumer.decode_slice(batch.select(*schemas.MESSAGE_LOG.fieldNames()), dedupe=False)
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-        top = decoded.agg(F.max("seq")).first()[0]
-        if top is not None:
-            consumer.dead_letters(decoded).write.mode("overwrite").parquet(
-                self.ledger.path("dead_letters", batch_id))
+        consumer.dead_letters(decoded).write.mode("overwrite").parquet(self.ledger.path("dead_letters", batch_id))
+        if self.merges:
             terms = meta = None
             if self.model_path:
-                terms, meta = model_store.load(spark, self.model_path)
-            base = spark.createDataFrame([(base_value,)], "_base long")
-            merged = consumer.merge(current, decoded, terms, meta, now=self.now, base=base)
-            table_path = self.ledger.path("table", batch_id)
-            merged.write.mode("overwrite").parquet(table_path)
-            hwm = int(top) if hwm is None else max(int(hwm), int(top))
+                terms, meta = model_store.load(self.spark, self.model_path)
+            changes = consumer.first_and_last(consumer.scored_records(decoded, terms, meta))
+            fold = batch_id % FOLD_EVERY == FOLD_EVERY - 1
+            if fold and (earlier := self.changes()) is not None:
+                changes = consumer.first_and_last(earlier.unionByName(changes))
+            changes.write.mode("overwrite").parquet(self.ledger.path("changes", batch_id))
+            self.ledger.commit(batch_id, fold=fold)
+        else:
+            self.ledger.commit(batch_id)
         decoded.unpersist()
-        self.ledger.commit(batch_id, hwm=hwm, base=base_value, table=table_path)
 
     # -- running ---------------------------------------------------------------
     def run(self, max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> None:

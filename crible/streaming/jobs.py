@@ -8,7 +8,6 @@ with the same folder resumes from the checkpoint instead of starting over.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +15,15 @@ from crible import schemas, session, tables
 from crible.operators import consumer, feeds, messages
 from crible.plans import feeds as feed_plans
 from crible.plans import training
-from crible.sources import model_store
+from crible.sources import fs, model_store
 from crible.sources.log import ArticleLog
 from crible.streaming.consumer import Consumer
 from crible.streaming.ledger import Ledger
 
+#: What identifies a publisher's poll, and what is kept of its responses.
+POLL = ["source_key", "poll_id"]
+RESPONSE = ["snapshot_id", *POLL, "url_rank", "fetched_at", "reason", "items"]
+
 
 def save_stand_in_model(spark: SparkSession, tables_dir: str, path: str) -> str:
     """Build the stand-in model from the corpus and store it at ``path``."""
@@ -49,7 +52,8 @@ def stream_score_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the whole log; every record the consumer rejected, with its reason."""
     root = session.run_folder(spark, "stream")
-    c = Consumer(spark, retained_log(spark, tables_dir, root), tables.news(spark, tables_dir), f"{root}/consumer")
+    c = Consumer(spark, retained_log(spark, tables_dir, root), tables.news(spark, tables_dir), f"{root}/consumer",
+                 merges=False)
     c.run()
     return c.dead_letters()
 
@@ -71,18 +75,8 @@ def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
-        last = ledger.last()
-        hwm = None if last is None else last.get("hwm")
-        recs = batch.dropDuplicates(["seq"])
-        if hwm is not None:
-            recs = recs.filter(F.col("seq") > F.lit(hwm))
-        recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
-        top = recs.agg(F.max("seq")).first()[0]
-        if top is not None:
-            recs.write.mode("overwrite").parquet(ledger.path("records", batch_id))
-            hwm = int(top) if hwm is None else max(int(hwm), int(top))
-        recs.unpersist()
-        ledger.commit(batch_id, hwm=hwm)
+        batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(ledger.path("records", batch_id))
+        ledger.commit(batch_id)
 
     (log.stream().writeStream.foreachBatch(deliver)
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
@@ -90,7 +84,8 @@ def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = ledger.committed_paths("records")
     if not paths:
         return spark.createDataFrame([], schemas.MESSAGE_LOG)
-    return spark.read.schema(schemas.MESSAGE_LOG).parquet(*paths)
+    # A record and its copy can come in different batches.
+    return spark.read.schema(schemas.MESSAGE_LOG).parquet(*paths).dropDuplicates(["seq"])
 
 
 # ------------------------------------------------------------ running counts
@@ -105,27 +100,41 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
-        last = ledger.last()
-        hwm = None if last is None else last.get("hwm")
-        decoded = consumer.decode_slice(batch, hwm).persist(StorageLevel.MEMORY_AND_DISK)
-        top = decoded.agg(F.max("seq")).first()[0]
-        if top is not None:
-            terms, meta = model_store.load(spark, model)
-            scored = consumer.scored_records(decoded, terms, meta)
-            (scored.groupBy("verification_status").agg(F.count(F.lit(1)).alias("records"))
-             .write.mode("overwrite").parquet(ledger.path("counts", batch_id)))
-            hwm = int(top) if hwm is None else max(int(hwm), int(top))
-        decoded.unpersist()
-        ledger.commit(batch_id, hwm=hwm)
+        terms, meta = model_store.load(spark, model)
+        (consumer.scored_records(consumer.decode_slice(batch), terms, meta).select("seq", "verification_status")
+         .write.mode("overwrite").parquet(ledger.path("verdicts", batch_id)))
+        ledger.commit(batch_id)
 
     (log.stream().writeStream.foreachBatch(count)
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
      .awaitTermination())
-    paths = ledger.committed_paths("counts")
+    paths = ledger.committed_paths("verdicts")
     if not paths:
         return spark.createDataFrame([], "verification_status string, records long")
-    parts = spark.read.schema("verification_status string, records long").parquet(*paths)
-    return parts.groupBy("verification_status").agg(F.sum("records").cast("long").alias("records"))
+    # A record and its copy can come in different batches and count once.
+    verdicts = spark.read.schema("seq long, verification_status string").parquet(*paths).dropDuplicates(["seq"])
+    return verdicts.groupBy("verification_status").agg(F.count(F.lit(1)).alias("records"))
+
+
+# ------------------------------------------------------------ stop and restart
+
+def stream_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after the consumer is stopped at half of the log and restarted from its checkpoint."""
+    root = session.run_folder(spark, "resume")
+    raw = tables.read_table(spark, tables_dir, "message_log")
+    median = raw.select("seq").distinct().agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seq)")).first()[0]
+    model = save_stand_in_model(spark, tables_dir, f"{root}/model")
+
+    def restarted() -> Consumer:
+        return Consumer(spark, ArticleLog(spark, f"{root}/log"), tables.news(spark, tables_dir),
+                        f"{root}/consumer", model_path=model)
+
+    raw.filter(F.col("seq") <= median).write.parquet(f"{root}/log/segment=0001")
+    restarted().run()
+    raw.filter(F.col("seq") > median).write.parquet(f"{root}/log/segment=0002")
+    second = restarted()
+    second.run()
+    return second.table()
 
 
 # ------------------------------------------------------------ feed collector
@@ -133,9 +142,10 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 class Collector:
     """Streams fetched responses and publishes each poll's articles once settled.
 
-    A (publisher, poll) is published when a response with items arrives and
-    no lower-ranked URL with items arrived before it; the published keys are
-    the ones already present in the appended log segments.
+    A publisher's poll is settled when a response with items has arrived and all
+    its earlier URLs have as well.  Responses of open polls are carried from
+    batch to batch; the keys of published polls are kept apart, so that a late
+    response publishes nothing twice.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str, log: ArticleLog):
@@ -145,36 +155,52 @@ class Collector:
         self.ledger = Ledger(spark, self.root)
         self.log = log
 
+    def _publish(self, responses: DataFrame, name: str) -> None:
+        """Append the articles of settled responses as one segment of the log."""
+        articles = session.materialize(feeds.collect(responses, tables.sources(self.spark, self.tables_dir)))
+        if not articles.isEmpty():
+            encoded = messages.encode(articles).select(
+                *feed_plans.ARTICLE_KEY, "source_key", F.col("source_key").alias("msg_key"), "value")
+            self.log.append(encoded, feed_plans.ARTICLE_KEY, feed_plans._default_now(self.spark), segment=name)
+
+    def _open(self, responses: DataFrame | None) -> DataFrame | None:
+        """Carried and new responses of polls that are not published yet."""
+        batches = self.ledger.batches()
+        if batches:
+            carried = self.spark.read.parquet(self.ledger.path("open", batches[-1]))
+            responses = carried if responses is None else responses.unionByName(carried)
+            done = self.spark.read.parquet(*self.ledger.committed_paths("published")).distinct()
+            responses = responses.join(done, POLL, "left_anti")
+        return responses
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.is_committed(batch_id):
             return
-        spark = self.spark
-        segment = f"batch{batch_id:012d}"
-        published_paths = [p for p in self.log._segments() if not p.endswith(segment)]
-        parsed = feeds.parsed_snapshots(batch.dropDuplicates(["snapshot_id"]))
-        srcs = tables.sources(spark, self.tables_dir)
-        articles = feeds.collect(parsed, srcs)
-        if published_paths:
-            done = spark.read.parquet(*published_paths).select("source_key", "poll_id").distinct()
-            articles = articles.join(done, ["source_key", "poll_id"], "left_anti")
-        articles = articles.persist(StorageLevel.MEMORY_AND_DISK)
-        if articles.limit(1).count() > 0:
-            encoded = messages.encode(articles).select(
-                *feed_plans.ARTICLE_KEY, "source_key", F.col("source_key").alias("msg_key"), "value")
-            self.log.append(encoded, feed_plans.ARTICLE_KEY, feed_plans._default_now(spark), segment=segment)
-        articles.unpersist()
-        self.ledger.commit(batch_id, segment=segment)
+        parsed = feeds.parsed_snapshots(batch).select(*RESPONSE)
+        responses = session.materialize(self._open(parsed).dropDuplicates(["snapshot_id"]))
+        first = F.min(F.when(F.col("reason").isNull() & (F.size("items") > 0), F.col("url_rank")))
+        settled = session.materialize(
+            responses.groupBy(*POLL).agg(first.alias("first"), F.collect_set("url_rank").alias("ranks"))
+            .where(F.size(F.filter("ranks", lambda r: r < F.col("first"))) == F.col("first") - 1).select(*POLL))
+        self._publish(responses.join(settled, POLL, "left_semi"), f"batch{batch_id:012d}")
+        settled.write.mode("overwrite").parquet(self.ledger.path("published", batch_id))
+        responses.join(settled, POLL, "left_anti").write.mode("overwrite").parquet(self.ledger.path("open", batch_id))
+        self.ledger.commit(batch_id)
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
-        reader = (self.spark.readStream.schema(schemas.FEED_SNAPSHOTS)
-                  .option("pathGlobFilter", "feed_snapshots.parquet"))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(self.tables_dir)
+        """Take in everything available now; polls that are still open wait for the next run."""
+        stream = fs.stream_parquet(self.spark, tables.table_path(self.tables_dir, "feed_snapshots"),
+                                   schemas.FEED_SNAPSHOTS, max_files_per_trigger)
         (stream.writeStream.foreachBatch(self.process)
          .option("checkpointLocation", f"{self.root}/_checkpoint").trigger(availableNow=True).start()
          .awaitTermination())
 
+    def finish(self) -> None:
+        """Publish what is still open: no further response will come."""
+        responses = self._open(None)
+        if responses is not None:
+            self._publish(responses, "end")
+
     def appended(self) -> DataFrame:
         segs = self.log._segments()
         if not segs:
@@ -185,8 +211,9 @@ class Collector:
 
 
 def stream_collect_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored responses and publish every poll's articles; the appended records."""
     root = session.run_folder(spark, "collector")
-    log = retained_log(spark, tables_dir, root)
-    c = Collector(spark, tables_dir, f"{root}/collector", log)
+    c = Collector(spark, tables_dir, f"{root}/collector", retained_log(spark, tables_dir, root))
     c.run()
+    c.finish()
     return c.appended()

@@ -4,8 +4,7 @@ Structured Streaming replays a micro-batch after a failure with the same
 batch id.  Each batch writes its outputs to folders named by the batch id
 (overwriting a partial earlier attempt) and then records a small JSON commit
 marker.  A batch whose marker exists is skipped, so a retried batch changes
-nothing.  The marker also carries the high-water mark of applied log
-positions and any other values later batches need.
+nothing.  The marker can carry values that later batches need.
 """
 
 from __future__ import annotations
@@ -35,14 +34,21 @@ class Ledger:
         names = fs.list_names(self.spark, f"{self.root}/_commits")
         return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
 
-    def last(self) -> dict | None:
-        done = self.batches()
-        if not done:
-            return None
-        return json.loads(fs.read_text(self.spark, self._marker(done[-1])))
+    def read(self, batch_id: int) -> dict:
+        return json.loads(fs.read_text(self.spark, self._marker(batch_id)))
 
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch={batch_id:012d}"
 
     def committed_paths(self, name: str) -> list[str]:
         return [self.path(name, b) for b in self.batches() if fs.exists(self.spark, self.path(name, b))]
+
+    def paths_since_fold(self, name: str) -> list[str]:
+        """Outputs of the last batch that folded all earlier ones into its own, and of those after it."""
+        found = []
+        for batch_id in reversed(self.batches()):
+            if fs.exists(self.spark, self.path(name, batch_id)):
+                found.append(self.path(name, batch_id))
+            if self.read(batch_id).get("fold"):
+                break
+        return found[::-1]

@@ -20,18 +20,12 @@ def test_top_terms_within_bounds(spark, sf001):
     assert all(t in got for t in must)
 
 
-def test_top_terms_sketch_with_tiny_capacity(spark, sf001):
-    from crible.operators import features, sketches
-    from crible import tables
-    grams = features.ngrams(tables.corpus(spark, sf001))
-    totals = {r["term"]: r["t"] for r in grams.groupBy("term").agg({"tf": "sum"})
-              .withColumnRenamed("sum(tf)", "t").collect()}
-    n = sum(totals.values())
-    parts = grams.rdd.getNumPartitions()
-    got = {r["term"]: r["est_total"] for r in sketches.top_terms(grams, 20, capacity=50).collect()}
-    for term, est in got.items():
-        assert totals[term] - n / 51 <= est <= totals[term]
-    assert parts >= 1
+def test_top_terms_of_few_rows(spark):
+    from crible.operators import sketches
+    grams = spark.createDataFrame([("a", 3), ("b", 2), ("a", 4), ("c", 1)], "term string, tf long")
+    got = {r["term"]: r["est_total"] for r in sketches.top_terms(grams, 2).collect()}
+    assert got == {"a": 7.0, "b": 2.0}
+    assert sketches.top_terms(grams.limit(0)).count() == 0
 
 
 def test_distinct_uids_within_bounds(spark, sf001):

@@ -120,3 +120,17 @@ def test_well_formedness_matches_the_standard_parser(spark):
         except ET.ParseError:
             want = "malformed"
         assert got[i] == want, d
+
+
+def test_marks_and_blanks_around_a_feed(spark):
+    from crible.operators import feeds
+    feed = "<?xml version='1.0'?><rss><channel><item><title>A</title></item></channel></rss>"
+    bodies = [(1, feed), (2, "\ufeff" + feed), (3, feed + "\n" * 100_000), (4, feed + "<!-- " + "x" * 50_000 + " -->\n"),
+              (5, feed + "junk"), (6, feed[:-3])]
+    rows = spark.createDataFrame([(i, "k", 1, 1, 200, b) for i, b in bodies],
+                                 "snapshot_id long, source_key string, poll_id long, url_rank int, http_status int, body string")
+    parsed = feeds.parsed_snapshots(rows)
+    assert {r["snapshot_id"]: r["reason"] for r in parsed.select("snapshot_id", "reason").collect()} == {
+        1: None, 2: None, 3: None, 4: None, 5: "malformed", 6: "malformed"}
+    plan = feeds.explode_items(parsed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_xml") + plan.count("xmltostructs") <= 1

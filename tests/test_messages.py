@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crible import schemas, tables
-from crible.operators import consumer, messages, table
+from crible.operators import messages, table
 from crible.plans import log_jobs
 from tests import brute
 
@@ -122,7 +122,15 @@ def test_encode_round_trips_through_decode(spark, sf001):
     assert enc.filter(F.col("value").contains("\\u00")).count() == 0
 
 
-def test_consumer_drops_repeated_positions(spark, sf001):
-    log = tables.read_table(spark, sf001, "message_log")
-    top = log.agg(F.max("seq")).first()[0]
-    assert consumer.decode_slice(log, after_seq=top).count() == 0
+def test_texts_around_one_json_value(spark):
+    cases = [('{"title":"x"} trailing', "invalid_json"), ('{"title":"x"}{"title":"y"}', "invalid_json"),
+             ('{"title":"x"},{"title":"y"}', "invalid_json"), ('{"title":"x"}]', "invalid_json"), ("[1] x", "invalid_json"),
+             ("", "invalid_json"), ("[1]", "not_object"), ("null", "not_object"), ('"{}"', "not_object"),
+             ('\n\t{"title":"x"}\n', None), ('{"title":"w","title":"x"}', None), (None, "null_value"),
+             ('{"title":"x","event_date":"2024-01-02T03:04\\n"}', "bad_date"),
+             ('{"title":"x","event_date":"2024-01-02T03:04"}', None)]
+    rows = [(i, None, "k", v) for i, (v, _) in enumerate(cases)]
+    log = spark.createDataFrame(rows, "seq long, ingest_ts timestamp_ntz, msg_key string, value string")
+    got = {r["seq"]: r for r in messages.decode(log).collect()}
+    assert [got[i]["reject_reason"] for i in range(len(cases))] == [reason for _, reason in cases]
+    assert all(got[i]["title"] == "x" for i, (_, reason) in enumerate(cases) if reason is None)

@@ -96,6 +96,7 @@ def test_stream_collector_publishes_each_poll_once(spark, sf001, tmp_path):
     c = Collector(spark, sf001, f"{root}/collector", log)
     c.run()
     c.run()
+    c.finish()
     got = c.appended()
     want = feeds.collect_feeds(spark, sf001)
     assert got.count() == want.count()
@@ -103,3 +104,50 @@ def test_stream_collector_publishes_each_poll_once(spark, sf001, tmp_path):
     assert keys.distinct().count() == keys.count()
     top = tables.read_table(spark, sf001, "message_log").agg(F.max("seq")).first()[0]
     assert got.filter(F.col("seq") <= top).count() == 0
+
+
+def test_records_out_of_order_over_many_files(spark, sf001, tmp_path):
+    """A log stored as a folder whose files mix positions gives what one merge gives."""
+    from crible.streaming import consumer as streaming_consumer
+    root = str(tmp_path)
+    raw = tables.read_table(spark, sf001, "message_log")
+    raw.repartition(5, F.xxhash64("seq", F.rand(1))).write.parquet(f"{root}/stored.parquet")
+    model = save_stand_in_model(spark, sf001, f"{root}/model")
+
+    def consumer_at():
+        return Consumer(spark, ArticleLog(spark, f"{root}/log", f"{root}/stored.parquet"), tables.news(spark, sf001),
+                        f"{root}/c", model_path=model)
+
+    fold, streaming_consumer.FOLD_EVERY = streaming_consumer.FOLD_EVERY, 3
+    try:
+        consumer_at().run(max_files_per_trigger=1)
+    finally:
+        streaming_consumer.FOLD_EVERY = fold
+    done = consumer_at()
+    assert len(done.ledger.batches()) >= 5
+    assert _as_set(r.asDict() for r in done.table().collect()) == _as_set(
+        r.asDict() for r in _batch_result(spark, sf001).collect())
+    rejected = [r["seq"] for r in done.dead_letters().collect()]
+    want = messages.rejected(messages.decode(tables.message_log(spark, sf001)))
+    assert sorted(rejected) == sorted(r["seq"] for r in want.collect())
+
+
+def test_collector_over_a_folder_in_any_order(spark, sf001, tmp_path):
+    from crible.plans import feeds
+    root = str(tmp_path)
+    (tables.read_table(spark, sf001, "feed_snapshots").repartition(4, "snapshot_id")
+     .write.parquet(f"{root}/t/feed_snapshots.parquet"))
+    tables.sources(spark, sf001).write.parquet(f"{root}/t/sources.parquet")
+    log = ArticleLog(spark, f"{root}/log", tables.table_path(sf001, "message_log"))
+
+    def collector():
+        return Collector(spark, f"{root}/t", f"{root}/collector", log)
+
+    collector().run(max_files_per_trigger=1)
+    collector().run()
+    collector().finish()
+    key = ["poll_id", "source_key", "item_pos"]
+    got = collector().appended()
+    want = feeds.collect_and_publish(spark, sf001)
+    assert sorted(map(tuple, got.select(*key, "value").collect())) == sorted(map(tuple, want.select(*key, "value").collect()))
+    assert got.select("seq").distinct().count() == got.count()
