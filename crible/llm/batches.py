@@ -19,7 +19,7 @@ def steps(batches: Iterator[pa.RecordBatch], rows: int = STEP_ROWS) -> Iterator[
             yield batch.slice(at, rows)
 
 
-def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable]) -> DataFrame:
+def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable], rows: int = STEP_ROWS) -> DataFrame:
     """Map Arrow batches: ``start()`` runs once per task and returns the batch function.
 
     The batch function takes one record batch and returns its output columns
@@ -30,7 +30,7 @@ def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable]) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in steps(batches):
+        for batch in steps(batches, rows):
             arrays = [a if isinstance(a, pa.Array) else pa.array(a) for a in work(batch)]
             yield pa.RecordBatch.from_arrays(arrays, names)
 
