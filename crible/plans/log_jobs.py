@@ -155,10 +155,14 @@ def abstain_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.abstain(predict_proba(spark, tables_dir))
 
 
-def score_unscored(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scored_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records, one per seq, with their final verdict and score."""
     terms, meta = _stand_in(spark, tables_dir)
-    scored = scoring.score_missing(session.materialize(_texts(spark, tables_dir)), terms, meta)
-    return scored.select("seq", "verification_status", "confidence_score", "scored")
+    return scoring.score_missing(session.materialize(_texts(spark, tables_dir)), terms, meta)
+
+
+def score_unscored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scored_records(spark, tables_dir).select("seq", "verification_status", "confidence_score", "scored")
 
 
 def _first_and_last_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,8 +171,7 @@ def _first_and_last_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     One aggregation on the uid; ``min_by``/``max_by`` are combined map-side,
     so a uid repeated across a large share of the log stays cheap.
     """
-    terms, meta = _stand_in(spark, tables_dir)
-    scored = scoring.score_missing(session.materialize(_texts(spark, tables_dir)), terms, meta).filter(F.col("news_uid").isNotNull())
+    scored = scored_records(spark, tables_dir).filter(F.col("news_uid").isNotNull())
     return scored.groupBy("news_uid").agg(
         F.min_by(F.struct("verification_status", "confidence_score", "scored", "source", "ingest_ts"),
                  "seq").alias("_f"),

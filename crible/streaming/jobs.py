@@ -8,7 +8,7 @@ with the same folder resumes from the checkpoint instead of starting over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crible import schemas, session, tables
@@ -20,6 +20,9 @@ from crible.sources.log import ArticleLog
 from crible.streaming.consumer import Consumer
 from crible.streaming.ledger import Ledger
 
+#: Length of a list of trending stories, and the collection cycle that it covers.
+TRENDING_ROWS = 10
+TRENDING_WINDOW = "6 hours"
 #: What identifies a publisher's poll, and what is kept of its responses.
 POLL = ["source_key", "poll_id"]
 RESPONSE = ["snapshot_id", *POLL, "url_rank", "fetched_at", "reason", "items"]
@@ -90,32 +93,57 @@ def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ running counts
 
-def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running count of accepted records by final verdict, updated per micro-batch."""
-    root = session.run_folder(spark, "counts")
+VERDICTS = "seq long, ingest_ts timestamp_ntz, news_uid string, title string, verification_status string"
+
+
+def _stream_verdicts(spark: SparkSession, tables_dir: str, root: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log through validation and scoring; the accepted records' verdicts, one row per seq."""
     model = save_stand_in_model(spark, tables_dir, f"{root}/model")
     ledger = Ledger(spark, root)
     log = retained_log(spark, tables_dir, root)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
+    def judge(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
         terms, meta = model_store.load(spark, model)
-        (consumer.scored_records(consumer.decode_slice(batch), terms, meta).select("seq", "verification_status")
+        (consumer.scored_records(consumer.decode_slice(batch), terms, meta)
+         .select("seq", "ingest_ts", "news_uid", "title", "verification_status")
          .write.mode("overwrite").parquet(ledger.path("verdicts", batch_id)))
         ledger.commit(batch_id)
 
-    (log.stream().writeStream.foreachBatch(count)
+    (log.stream(max_files_per_trigger).writeStream.foreachBatch(judge)
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
      .awaitTermination())
     paths = ledger.committed_paths("verdicts")
     if not paths:
-        return spark.createDataFrame([], "verification_status string, records long")
+        return spark.createDataFrame([], VERDICTS)
     # A record and its copy can come in different batches and count once.
-    verdicts = spark.read.schema("seq long, verification_status string").parquet(*paths).dropDuplicates(["seq"])
+    return spark.read.schema(VERDICTS).parquet(*paths).dropDuplicates(["seq"])
+
+
+def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of accepted records by final verdict, updated per micro-batch."""
+    verdicts = _stream_verdicts(spark, tables_dir, session.run_folder(spark, "counts"))
     return verdicts.groupBy("verification_status").agg(F.count(F.lit(1)).alias("records"))
 
 
+def trending_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The articles sent most often in each six hours, with their latest verdict in that time.
+
+    Windows go by each record's own time and lists are made from all records
+    streamed so far, so a late record corrects the list of its window.
+    """
+    verdicts = _stream_verdicts(spark, tables_dir, session.run_folder(spark, "trending"))
+    sent = (verdicts.where("news_uid IS NOT NULL")
+            .groupBy(F.window("ingest_ts", TRENDING_WINDOW)["start"].alias("window_start"), "news_uid")
+            .agg(F.max_by(F.struct("title", "verification_status"), "seq").alias("last"),
+                 F.count(F.lit(1)).alias("messages")))
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.col("messages").desc(), "news_uid"))
+    return (sent.withColumn("rank", rank).where(F.col("rank") <= TRENDING_ROWS)
+            .select("window_start", "rank", "news_uid", "last.*", "messages"))
+
+
 # ------------------------------------------------------------ stop and restart
 
 def stream_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
