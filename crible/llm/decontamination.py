@@ -5,9 +5,10 @@ current word and stays or moves on as a random bit of that word says.  Two
 sequences a few edits apart fall back into step, so their edit distance turns
 into a Hamming distance.  Sampling a few positions of the embedding therefore
 gives equal keys for near passages; several samples, taken from windows all
-along each benchmark item, reach the wanted recall.  Every start in every
-document is embedded, and what shares a key with an item is verified by edit
-distance.
+along each benchmark item, reach the wanted recall.  Keys are taken from walks
+of several lengths, and an item uses only those that its words suffice for: what
+follows the passage in a document never counts.  Every start in every document
+is embedded, and what shares a key with an item is verified by edit distance.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from crible.llm.batches import documents, keep_rows, map_batches, texts_of
 
-#: Steps of the random walk, positions per key, and keys per window.
+#: Steps of the random walk, positions per key, and keys per window and length of walk.
 STEPS, SAMPLED, REPEATS = 24, 4, 6
 #: Words between the windows of an item, and the fewest words that make an item.
 STRIDE, MIN_WORDS = 4, 8
+#: Lengths of walk that keys sample; the shortest cannot leave the shortest item.
+LENGTHS = (STEPS, 12, MIN_WORDS)
 #: Bits of the first look-up table for keys.
 TABLE_BITS = 20
 #: Items handled in one pass over the documents.
@@ -34,8 +37,9 @@ ITEMS_PER_PASS = 20_000
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 _rng = np.random.default_rng(20)
 #: One position from each stretch of the walk: neighbours often hold the same word.
-POSITIONS = (np.arange(SAMPLED) * STEPS // SAMPLED + _rng.integers(0, STEPS // SAMPLED, (REPEATS, SAMPLED))).tolist()
-FACTORS = _rng.integers(1, 1 << 63, (REPEATS, SAMPLED), dtype=np.uint64) | np.uint64(1)
+POSITIONS = [positions for steps in LENGTHS for positions in
+             (np.arange(SAMPLED) * steps // SAMPLED + _rng.integers(0, steps // SAMPLED, (REPEATS, SAMPLED))).tolist()]
+FACTORS = _rng.integers(1, 1 << 63, (len(POSITIONS), SAMPLED), dtype=np.uint64) | np.uint64(1)
 #: Walks made at once, few enough to stay in a core's cache.
 WALKS = 1 << 14
 
@@ -62,15 +66,15 @@ def walk(codes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         at += ((here >> np.uint64(step)) & np.uint64(1)).view(np.int64)
 
 
-def keys(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row of keys per repeat, one column per start of a walk."""
-    out = np.zeros((REPEATS, len(starts)), np.uint64)
+def keys(codes: np.ndarray, starts: np.ndarray, samples: list[int]) -> np.ndarray:
+    """One row of keys per sample, given as an index of ``POSITIONS``; one column per start of a walk."""
+    out = np.zeros((len(samples), len(starts)), np.uint64)
     for begin in range(0, len(starts), WALKS):
         found = out[:, begin:begin + WALKS]
         for step, here in enumerate(walk(codes, starts[begin:begin + WALKS])):
-            for repeat, positions in enumerate(POSITIONS):
-                if step in positions:
-                    found[repeat] += here * FACTORS[repeat, positions.index(step)]
+            for row, sample in enumerate(samples):
+                if step in POSITIONS[sample]:
+                    found[row] += here * FACTORS[sample, POSITIONS[sample].index(step)]
     return out
 
 
@@ -102,26 +106,31 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], max_edits: float):
         self.max_edits = max_edits
         self.items = [(i, c) for i, c in ((i, word_codes(t)) for i, t in items) if len(c) >= MIN_WORDS]
-        starts = [(n, s) for n, (_, c) in enumerate(self.items) for s in range(0, max(1, len(c) - STEPS // 2), STRIDE)]
+        starts = [(n, s) for n, (_, c) in enumerate(self.items) for s in range(0, len(c) - MIN_WORDS + 1, STRIDE)]
         padded = [np.concatenate([c, np.zeros(STEPS, np.uint64)]) for _, c in self.items]
         begin = np.cumsum([0] + [len(c) for c in padded])
         where = np.array([begin[n] + s for n, s in starts], np.int64)
         if not starts:
             padded, where = [np.zeros(STEPS + 1, np.uint64)], np.zeros(0, np.int64)
-        found = keys(np.concatenate(padded), where)
+        found = keys(np.concatenate(padded), where, list(range(len(POSITIONS))))
         steps = np.stack(list(walk(np.concatenate(padded), where)))
-        # A key of few different words meets half the corpus; each item keeps its most telling ones.
-        different = np.array([[len(set(words)) for words in steps[positions].T.tolist()] for positions in POSITIONS])
+        # A key of one or two different words meets half the corpus; only an item without better ones keeps it.
+        # A walk that has left the item reads zeros from then on, and such a key tells nothing.
+        different = np.array([[len(set(words)) if words[-1] else 0 for words in steps[positions].T.tolist()]
+                              for positions in POSITIONS])
         most = np.zeros(len(self.items), np.int64)
         for column, (item, _) in enumerate(starts):
             most[item] = max(most[item], different[:, column].max())
-        self.windows: list[dict[int, list[tuple[int, int]]]] = [{} for _ in range(REPEATS)]
-        self.table = np.zeros((REPEATS, 1 << TABLE_BITS), bool)
-        for repeat in range(REPEATS):
-            for key, window, words in zip(found[repeat].tolist(), starts, different[repeat]):
-                if words == most[window[0]]:
-                    self.windows[repeat].setdefault(key, []).append(window)
-                    self.table[repeat, key >> 64 - TABLE_BITS] = True
+        windows: list[dict[int, list[tuple[int, int]]]] = [{} for _ in POSITIONS]
+        for sample, own in enumerate(windows):
+            for key, window, words in zip(found[sample].tolist(), starts, different[sample]):
+                if words >= min(3, most[window[0]]):
+                    own.setdefault(key, []).append(window)
+        self.samples = [sample for sample, own in enumerate(windows) if own]
+        self.windows = [windows[sample] for sample in self.samples]
+        self.table = np.zeros((len(self.samples), 1 << TABLE_BITS), bool)
+        for row, own in enumerate(self.windows):
+            self.table[row, [key >> 64 - TABLE_BITS for key in own]] = True
 
     def matches(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
         """Per text ``(item, first word, end word, edits)`` of every benchmark passage in it."""
@@ -131,12 +140,12 @@ class ItemIndex:
             return out
         begin = np.cumsum([0] + [len(c) for c in codes])
         joined = np.concatenate([*codes, np.zeros(STEPS, np.uint64)])
-        found = keys(joined, np.arange(begin[-1], dtype=np.int64))
+        found = keys(joined, np.arange(begin[-1], dtype=np.int64), self.samples)
         places = set()
-        for repeat in range(REPEATS):
-            near = self.table[repeat][(found[repeat] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
+        for own, table, row in zip(self.windows, self.table, found):
+            near = table[(row >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
             for at in np.flatnonzero(near).tolist():
-                for item, offset in self.windows[repeat].get(int(found[repeat, at]), ()):
+                for item, offset in own.get(int(row[at]), ()):
                     places.add((at, item, offset))
         done: dict[tuple[int, int], int] = {}
         tried: dict[tuple[int, int], int] = {}

@@ -148,6 +148,16 @@ def test_leaks_are_found_despite_edits(spark, make_docs, odd_docs):
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_long_documents(spark, make_docs):
+    rng = random.Random(21)
+    items = [(i, _text(rng, 8 + i % 8)) for i in range(240)]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
+    docs = make_docs([(i, " ".join(_text(rng, 50) + words + _text(rng, 50))) for i, words in items])
+    found = {(r["doc_id"], r["item_id"], r["first_word"], r["end_word"], r["edits"])
+             for r in decontamination.find_leaks(docs, table).collect()}
+    assert found == {(i, i, 50, 50 + len(words), 0) for i, words in items}
+
+
 # A made-up page with the frames that surround articles.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>if (a < b) { x = "</p>"; }</script></head><body>
 <header class="top"><a href="/">Home</a></header><nav><ul><li><a href="/a">A</a></li></ul></nav>
