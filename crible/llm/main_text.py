@@ -4,14 +4,15 @@ A page is a row of words and tags.  Words speak for content and tags against
 it, with weights learned from pages that mark their article; the contiguous
 stretch with the highest sum is the content region, found in one linear scan.
 Elements that are never part of an article (menus, adverts, forms, comments ...)
-are left out of it wherever they stand.
+are left out of it wherever they stand, unless they frame the article itself.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ FURNITURE_NAMES = frozenset(
     "disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related share "
     "sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
+#: First words of names that tell what stands beside an element's content, as in has-sidebar.
+BESIDE = frozenset("has with no without".split())
 MARKED = frozenset(("article", "main"))
 #: Largest weight of a word or tag, so that a few odd ones cannot outvote a paragraph.
 STRONGEST = 3.0
@@ -35,10 +38,24 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
+#: Elements that an end tag inside them does not reach beyond.
+SCOPES = frozenset("table caption td th".split())
+#: By start tag: the open elements that it ends, and those that shield them.
+IMPLIED_ENDS = {
+    **{tag: (("p",), ("button", "table", "caption", "td", "th"))
+       for tag in (BLOCKS | {"dialog"}) - TABLE_PARTS - set("html head body legend".split())},
+    "li": (("li", "p"), ("ul", "ol", "menu", "table")),
+    **dict.fromkeys(("dd", "dt"), (("dd", "dt", "p"), ("dl", "table"))),
+    **dict.fromkeys(("td", "th"), (("td", "th", "caption"), ("table",))),
+    "tr": (("tr", "td", "th", "caption"), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr", "td", "th", "caption"), ("table",))),
+}
 
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
-       | <(?P<hidden>{HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)
+       | <(?P<hidden>{HIDDEN})\b(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+
+         (?:/>|[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z))
        | <(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^>"']++)*+)>
        | </?[a-z!?/][^>]*+>?
        | (?P<text>[^<]++|<)""", re.VERBOSE | re.DOTALL | re.IGNORECASE)
@@ -46,15 +63,71 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 _PART = re.compile(r"[a-z]+")
 
 
+def _element_ends(matches: list[re.Match], tags: list[str]) -> dict[int, int]:
+    """By start tag, the first token after its element; elements that reach the page's end are left out.
+
+    End tags that HTML lets authors omit are put where a browser sees them.
+    """
+    ends: dict[int, int] = {}
+    stack: list[int] = []
+    depths: defaultdict[str, list[int]] = defaultdict(list)
+    blocks, scopes = [-1], [-1]
+
+    def close(depth: int, at: int) -> None:
+        while len(stack) > depth:
+            start = stack.pop()
+            depths[tags[start]].pop()
+            for kept in (blocks, scopes):
+                if kept[-1] == len(stack):
+                    kept.pop()
+            ends.setdefault(start, at)
+
+    for i, (m, tag) in enumerate(zip(matches, tags)):
+        if not tag or tag in VOID and tag != "hr":
+            continue
+        if m["end"]:
+            own = depths[tag][-1] if depths[tag] else -1
+            shield = -1 if tag == "table" else (depths["table"] or [-1])[-1] if tag in TABLE_PARTS else scopes[-1]
+            if own < 0 or own < shield or tag in ("html", "body"):
+                continue
+            ends.setdefault(stack[own], i + 1)
+            if own >= blocks[-1] or tag in BLOCKS:
+                close(own, i)
+            continue
+        if tag in IMPLIED_ENDS:
+            ended, shields = IMPLIED_ENDS[tag]
+            inner = [depths[t][-1] for t in ended if depths[t]]
+            if inner:
+                shield = max((depths[t][-1] for t in shields if depths[t]), default=-1)
+                close(min((d for d in inner if d > shield), default=len(stack)), i)
+        if tag not in VOID and not m["rest"].endswith("/"):
+            for kept, kinds in ((blocks, BLOCKS), (scopes, SCOPES)):
+                if tag in kinds:
+                    kept.append(len(stack))
+            depths[tag].append(len(stack))
+            stack.append(i)
+    return ends
+
+
+def _articles(matches: list[re.Match], tags: list[str], ends: dict[int, int]) -> list[int]:
+    """Start tags of the page's main elements and of its longest article."""
+    starts = [i for i, tag in enumerate(tags) if tag in MARKED and not matches[i]["end"]]
+    longest = max((i for i in starts if tags[i] == "article"), default=None,
+                  key=lambda i: matches[ends.get(i, len(tags)) - 1].end() - matches[i].end())
+    return [i for i in starts if tags[i] == "main" or i == longest]
+
+
 def _is_furniture(tag: str, rest: str, marked: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not marked:
         return True
     if tag in MARKED or tag in ("html", "body") or "=" not in rest:
         return False
     for name, *values in _ATTRIBUTE.findall(rest):
-        parts = _PART.findall("".join(values).lower())
-        if any(p in (FURNITURE_ROLES if name.lower() == "role" else FURNITURE_NAMES) for p in parts):
-            return True
+        known = FURNITURE_ROLES if name.lower() == "role" else FURNITURE_NAMES
+        for value in "".join(values).lower().split():
+            parts = _PART.findall(value)
+            if not known.isdisjoint(parts) and parts[0] not in BESIDE:
+                return True
     return False
 
 
@@ -64,35 +137,36 @@ def tokens_of(page: str) -> list[tuple[str, str, int, bool]]:
     ``kind`` is a tag's name, ``word`` for text, or ``link`` for text inside a
     link; ``block`` numbers the stretches between block elements, and
     ``marked`` tells whether the page's own markup calls the place an article.
-    Text inside furniture does not appear, only its tags do.
+    Text inside furniture does not appear, only its tags do.  What holds the
+    page's main element or its longest article is no furniture.
     """
-    found, block, outside, marked, links = [], 0, [], 0, 0
-    for m in _TOKEN.finditer(page):
-        text = m["text"]
+    matches = list(_TOKEN.finditer(page))
+    tags = [(m["tag"] or "").lower() for m in matches]
+    ends = _element_ends(matches, tags)
+    articles = _articles(matches, tags, ends)
+    # Tokens before ``resume`` lie inside furniture.
+    found, block, resume, marked, links = [], 0, 0, 0, 0
+    for i, (m, tag) in enumerate(zip(matches, tags)):
+        text, outside = m["text"], i < resume
         if text is not None:
             if not outside:
                 found.append(("link" if links else "word", text, block, marked > 0))
             continue
-        tag = (m["tag"] or "").lower()
         if not tag:
             continue
         if tag in BLOCKS:
             block += 1
         if m["end"]:
-            if outside and tag == outside[0]:
-                outside.pop()
-            elif not outside:
+            if not outside:
                 marked -= marked > 0 and tag in MARKED
                 links -= links > 0 and tag == "a"
             continue
         if tag == "br" and not outside:
             found.append(("word", " ", block, marked > 0))
-        elif outside:
-            if tag == outside[0]:
-                outside.append(tag)
-        elif tag not in VOID and not m["rest"].endswith("/") and _is_furniture(tag, m["rest"], marked > 0):
-            outside = [tag]
-        else:
+        elif (not outside and tag not in VOID and not m["rest"].endswith("/") and _is_furniture(tag, m["rest"], marked > 0)
+              and bisect(articles, i) == bisect(articles, ends.get(i, len(tags)) - 1)):
+            resume = ends.get(i, len(tags))
+        elif not outside:
             marked += tag in MARKED
             links += tag == "a"
         found.append((tag, "", block, marked > 0))

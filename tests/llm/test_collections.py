@@ -183,6 +183,27 @@ def test_main_text_of_framed_pages(spark):
     assert main_text.train(pages.limit(0)) == {"word": 1.0}
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article><p>{}</p></article></div>',
+    '<div class="content has-sidebar"><p>{}</p></div>',
+    '<main><div class="sidebar-right"><article><p>{}</p></article><div class="related"><article>x</article></div></div></main>',
+    '<form id="page"><main><p>{}</p></main></form>',
+    '<p class="notice">x<p>{}</p>',
+    '<p class="notice">x<div>{}</div>',
+    '<ul><li class="menu">x<li>{}</ul>',
+    '<ul><li class="menu">x<ul><li>x</li></ul>x</ul><p>{}</p>',
+    '<table><tr><td class="menu">x<td>{}</table>',
+    '<dl><dt class="ad">x<dd>{}</dl>',
+    '<div><span class="ad">x</div><p>{}</p>',
+    '<svg/><p>{}</p><svg><text>x</text></svg>',
+    '<object data="a/b" /><p>{}</p>',
+    '<iframe src=http://a.example/>x</iframe><p>{}</p>',
+])
+def test_articles_survive_the_markup_around_them(page):
+    text = "several words of the article"
+    assert main_text.main_text(page.format(text), {"word": 1.0}) == text
+
+
 def test_best_region_is_the_maximum(spark):
     rng = random.Random(3)
     weights = {"word": 1.0, "p": -1.5}
