@@ -111,7 +111,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
         for batch in steps(batches):
             for text in texts_of(batch):
-                counts.update({w.strip(".,;:!?()\"'") for w in set(text.lower().split())})
+                counts.update({w.lower() for w in set(_WORD.findall(text))})
             if len(counts) > COUNTED_WORDS:
                 yield flush()
         yield flush()

@@ -137,6 +137,18 @@ def test_revealing_words_are_found_and_taken_out(make_docs, odd_docs):
     assert personal_data.find_personal_data(odd_docs).count() == ODD_ROWS
 
 
+def test_revealing_words_are_found_whatever_touches_them(make_docs):
+    rng = random.Random(6)
+    rows = [(i, _words(rng, 60)) for i in range(300)]
+    # Made-up names and addresses.
+    names = ["Tolland-Marwick", "d'Annavel", "<b>Zorblatt</b>", "name=Quibbley"]
+    rows += [(1000 + 10 * n + i, f"{_words(rng, 12)} {name} kate{n}@example.org {_words(rng, 12)}")
+             for n, name in enumerate(names) for i in range(5)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitise(make_docs(rows)).collect()}
+    for i, text in clean.items():
+        assert not re.search("Tolland|Marwick|Annavel|Zorblatt|Quibbley", text), i
+
+
 def test_secrets_by_pattern_and_by_randomness(make_docs, odd_docs):
     # Made-up credentials.
     text = 'Secret_key API_KEY = "abc-123456" password: short token=xſecret=abcdefgh AKIA' + "Q" * 18 + " " + "0f" * 13
