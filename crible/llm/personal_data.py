@@ -1,12 +1,13 @@
 """Personal data: direct identifiers, and the words that give them away.
 
 E-mail and IP addresses, card and phone numbers are found by their form.  A
-word beside such an entity can reveal it as well when the corpus hardly ever
-uses the word elsewhere.  Co-occurrence tells how much: with documents as
-events, the pointwise mutual information of word and entity is compared with
-the entity's own information content.  A word that carries at least the
-``generalise`` share of it is replaced by a general term, one that carries the
-``remove`` share is taken out.
+word that goes with such an entity can reveal it as well when the corpus hardly
+ever uses the word elsewhere.  Co-occurrence tells how much: with documents as
+events, and once more with the passages around the entity, the pointwise mutual
+information of word and entity is compared with the entity's own information
+content.  A word that carries at least the ``generalise`` share of it is
+replaced by a general term, one that carries the ``remove`` share is taken out,
+wherever it stands in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ from crible.operators.broadcast import broadcast_if_small
 from crible.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on each side of an entity that count as its context.
+#: Words on each side of an entity that count as its passage.
 CONTEXT_WORDS = 8
 #: Characters on each side by which copies of one passage are told.
 PASSAGE_CHARS = 60
-#: Different passages in which a word must stand beside an entity to count as evidence.
+#: Different passages, or documents, that must hold both a word and an entity to count as evidence.
 MIN_EVIDENCE = 3
 #: Distinct words a task counts before it hands them on.
 COUNTED_WORDS = 500_000
@@ -81,21 +82,30 @@ def find_entities(text: str) -> list[Span]:
     return spans
 
 
-def _contexts(text: str, spans: list[Span]) -> list[tuple[str, str, int, int, int]]:
-    """``(entity, word, start, end, evidence)`` for the words around each entity."""
+def _words_outside(text: str, spans: list[Span]) -> list[tuple[str, int, int]]:
+    """``(word, start, end)`` of every word that is no part of an entity."""
+    return [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text) if not overlaps(m.start(), m.end(), spans)]
+
+
+def _contexts(text: str, spans: list[Span]) -> tuple[list[dict], list[dict], list[str]]:
+    """Words in the passage of each entity, the entities, and all different words of the text.
+
+    A document's evidence for an entity is the least of its passages' hashes, so
+    that documents that copy one passage count once.
+    """
     if not spans:
-        return []
-    words = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)
-             if not overlaps(m.start(), m.end(), spans)]
-    found, starts = [], [w[1] for w in words]
+        return [], [], []
+    words = _words_outside(text, spans)
+    near, least, starts = [], {}, [w[1] for w in words]
     for kind, start, end in spans:
         value = text[start:end].lower() if kind == "email" else "".join(_DIGIT.findall(text[start:end]))
-        i = bisect(starts, start)
-        near = words[max(0, i - CONTEXT_WORDS):i + CONTEXT_WORDS]
+        entity, i = f"{kind}:{value}", bisect(starts, start)
         around = text[max(0, start - PASSAGE_CHARS):end + PASSAGE_CHARS]
         evidence = xxh3_64_intdigest(around.encode("utf-8")) - (1 << 63)
-        found += [(f"{kind}:{value}", w, a, b, evidence) for w, a, b in near]
-    return found
+        least[entity] = min(evidence, least.get(entity, evidence))
+        near += [{"entity": entity, "word": w, "evidence": evidence}
+                 for w in {w for w, _, _ in words[max(0, i - CONTEXT_WORDS):i + CONTEXT_WORDS]}]
+    return near, [{"entity": e, "evidence": n} for e, n in least.items()], sorted({w for w, _, _ in words})
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -121,18 +131,45 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 def disclosing_words(found: DataFrame, docs: DataFrame, generalise: float, remove: float) -> DataFrame:
     """``entity, word, removed``: words that reveal an entity beyond a threshold."""
-    context = found.select(F.explode("contexts").alias("c")).select("c.entity", "c.word", "c.evidence")
-    # Copies of one passage are one piece of evidence.
-    pairs = (context.distinct().groupBy("entity", "word").agg(F.count("*").alias("together"))
-             .where(F.col("together") >= MIN_EVIDENCE))
-    entities = context.select("entity", "evidence").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
+    def mentions(context: DataFrame) -> DataFrame:
+        return (context.select("entity", "evidence").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
+                .where(F.col("mentions") >= MIN_EVIDENCE))
+
+    def pairs(context: DataFrame, entities: DataFrame) -> DataFrame:
+        # Copies of one passage are one piece of evidence.
+        return (context.select("entity", "word", "evidence").distinct().groupBy("entity", "word")
+                .agg(F.count("*").alias("together")).where(F.col("together") >= MIN_EVIDENCE).join(entities, "entity"))
+
+    passages = found.select(F.explode("contexts").alias("c")).select("c.*")
+    held = found.select(F.explode("held").alias("h"), "vocabulary").select("h.*", "vocabulary")
+    # An entity without enough documents has no evidence, so their words need no comparison.
+    frequent = broadcast_if_small(materialize(mentions(held)))
+    whole = held.join(frequent.select("entity"), "entity").select("entity", "evidence", F.explode("vocabulary").alias("word"))
     total = F.lit(float(max(2, docs.count())))
     mutual = F.log(F.col("together") * total / (F.col("mentions") * F.greatest("documents", "together")))
     share = mutual / F.log(total / F.col("mentions"))
-    return (pairs.join(entities, "entity").join(_word_counts(docs), "word")
+    return (pairs(passages, mentions(passages)).union(pairs(whole, frequent)).join(_word_counts(docs), "word")
             .where(F.col("mentions") < total / 2).withColumn("share", share)
             .where(F.col("share") >= generalise)
-            .select("entity", "word", (F.col("share") >= remove).alias("removed")))
+            .groupBy("entity", "word").agg(F.max(F.col("share") >= remove).alias("removed")))
+
+
+def _mark_words(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``row_key, words``: every place of the ``wanted`` words of each document."""
+    def start():
+        def work(batch: pa.RecordBatch):
+            places = []
+            for text, wanted in zip(texts_of(batch), batch.column("wanted").to_pylist()):
+                removed = {w["word"]: w["removed"] for w in wanted}
+                places.append([{"start": a, "end": b, "removed": removed[w]}
+                               for w, a, b in _words_outside(text, find_entities(text)) if w in removed])
+            place = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("removed", pa.bool_())])
+            return [batch.column("row_key"), pa.array(places, pa.list_(place))]
+        return work
+
+    return map_batches(keyed.join(broadcast_if_small(wanted), "row_key").select("row_key", "text", "wanted"),
+                       "row_key long, words array<struct<start:long,end:long,removed:boolean>>",
+                       start).where(F.size("words") > 0).distinct()
 
 
 def find_personal_data(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95) -> DataFrame:
@@ -140,8 +177,8 @@ def find_personal_data(docs: DataFrame, generalise: float = 0.8, remove: float =
 
     Returns ``row_key, doc_id, n_email, n_ip, n_card, n_phone, entities,
     words``: ``entities`` lists the direct identifiers as ``kind:start:end``
-    and ``words`` the revealing words as structs ``(start, end, removed)``, by
-    start.  ``row_key`` identifies a document by id and text.  A NULL or empty
+    and ``words`` every place of the words that reveal one of them, as structs
+    ``(start, end, removed)`` by start.  ``row_key`` identifies a document by id and text.  A NULL or empty
     text has no spans; repeated rows and NULL ids get a row each; an empty
     table gives no rows.
     """
@@ -152,26 +189,27 @@ def find_personal_data(docs: DataFrame, generalise: float = 0.8, remove: float =
             texts = texts_of(batch)
             spans = [find_entities(t) for t in texts]
             kinds = [Counter(k for k, _, _ in s) for s in spans]
-            context = [[dict(zip(("entity", "word", "start", "end", "evidence"), c)) for c in _contexts(t, s)]
-                       for t, s in zip(texts, spans)]
+            context = [_contexts(t, s) for t, s in zip(texts, spans)]
+            entity, evidence = ("entity", pa.string()), ("evidence", pa.int64())
             return [batch.column("row_key"), batch.column("doc_id"),
                     *(pa.array([n[k] for n in kinds], pa.int64()) for k in KINDS),
                     pa.array(map(span_list, spans), pa.string()),
-                    pa.array(context, pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string()),
-                                                          ("start", pa.int64()), ("end", pa.int64()),
-                                                          ("evidence", pa.int64())])))]
+                    pa.array([near for near, _, _ in context],
+                             pa.list_(pa.struct([entity, ("word", pa.string()), evidence]))),
+                    pa.array([held for _, held, _ in context], pa.list_(pa.struct([entity, evidence]))),
+                    pa.array([words for _, _, words in context], pa.list_(pa.string()))]
         return work
 
     found = materialize(map_batches(
         keyed, "row_key long, doc_id long, n_email long, n_ip long, n_card long, n_phone long, entities string, "
-               "contexts array<struct<entity:string,word:string,start:long,end:long,evidence:long>>",
+               "contexts array<struct<entity:string,word:string,evidence:long>>, "
+               "held array<struct<entity:string,evidence:long>>, vocabulary array<string>",
         start))
     revealing = broadcast_if_small(materialize(disclosing_words(found, docs, generalise, remove)))
-    words = (found.select("row_key", F.explode("contexts").alias("c")).select("row_key", "c.*")
-             .join(revealing, ["entity", "word"])
-             .groupBy("row_key", "start", "end").agg(F.max("removed").alias("removed"))
-             .groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "removed"))).alias("words")))
-    return found.drop("contexts").join(words, "row_key", "left")
+    wanted = materialize(found.select("row_key", F.explode("held.entity").alias("entity")).join(revealing, "entity")
+                         .groupBy("row_key", "word").agg(F.max("removed").alias("removed"))
+                         .groupBy("row_key").agg(F.collect_list(F.struct("word", "removed")).alias("wanted")))
+    return found.drop("contexts", "held", "vocabulary").join(_mark_words(keyed, wanted), "row_key", "left")
 
 
 def sanitise(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95) -> DataFrame:

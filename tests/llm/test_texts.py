@@ -149,6 +149,19 @@ def test_revealing_words_are_found_whatever_touches_them(make_docs):
         assert not re.search("Tolland|Marwick|Annavel|Zorblatt|Quibbley", text), i
 
 
+def test_revealing_words_are_taken_out_of_the_whole_document(make_docs):
+    rng = random.Random(7)
+    rows = [(i, _words(rng, 60)) for i in range(300)]
+    # Made-up names and address; Quibbley never stands near the address.
+    rows += [(1000 + i, f"ZORBLATT and Quibbley {_words(rng, 40)} Zorblatt kate@example.org {_words(rng, 40)} zorblatt")
+             for i in range(5)]
+    docs = make_docs(rows + rows[-1:])
+    clean = [(r["doc_id"], r["text"]) for r in personal_data.sanitise(docs).collect()]
+    assert len(clean) == len(rows) + 1 and dict(clean)[0] == rows[0][1]
+    assert not [i for i, text in clean if re.search("zorblatt|quibbley", text, re.IGNORECASE)]
+    assert personal_data.find_personal_data(docs).count() == len(rows) + 1
+
+
 def test_secrets_by_pattern_and_by_randomness(make_docs, odd_docs):
     # Made-up credentials.
     text = 'Secret_key API_KEY = "abc-123456" password: short token=xſecret=abcdefgh AKIA' + "Q" * 18 + " " + "0f" * 13
