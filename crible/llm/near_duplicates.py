@@ -325,10 +325,25 @@ def _across_blocks(placed: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
+    """One row of ``docs``, all columns, for each group of near duplicates: the one with the smallest id.
 
-    Documents without text or without id stay.
+    Every text counts by itself here, whether its row has an id of its own,
+    shares one or has none; rows without id stay only where no row with an id
+    is similar.  Rows that repeat an id and its text become one.  Rows with
+    neither id nor words cannot be told apart, and all stay.
     """
-    groups = near_duplicates(docs)
-    surplus = broadcast_if_small(materialize(groups.where("component_id != doc_id").select("doc_id").distinct()))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    groups = near_duplicates(docs.select(row_key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    rows = materialize(groups.groupBy("row_key", "component_id").agg(F.count("*").alias("n"), F.max("n_shingles").alias("size"))
+                       .join(docs.select(row_key, docs["doc_id"].alias("id")).distinct(), "row_key"))
+    kept = (rows.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("kept"))
+            .select("component_id", F.col("kept.row_key").alias("kept")))
+    surplus = F.col("row_key") != F.col("kept")
+    repeated = (F.col("n") > 1) & (F.col("id").isNotNull() | (F.col("size") > 0))
+    changed = materialize(rows.join(kept, "component_id").where(surplus | repeated).select("row_key", surplus.alias("surplus")))
+    # Whole rows travel as one column, so that no column of theirs can clash.
+    whole = docs.select(row_key, F.struct("*").alias("document"))
+    single = whole.join(broadcast_if_small(changed), "row_key", "left_anti")
+    reduced = (whole.join(broadcast_if_small(changed.where("not surplus")), "row_key", "left_semi")
+               .groupBy("row_key").agg(F.first("document").alias("document")))
+    return single.union(reduced).select("document.*")

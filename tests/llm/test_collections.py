@@ -108,6 +108,16 @@ def test_one_document_of_each_group_stays(make_docs, odd_docs, copies):
     assert near_duplicates.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_become_one(make_docs):
+    rng = random.Random(12)
+    first, second, third, other = (" ".join(_text(rng, 60)) for _ in range(4))
+    rows = [(1, first)] * 5 + [(None, first), (2, first)] + [(None, second)] * 4 + [(None, second + " more")]
+    rows += [(3, third), (3, third + " more"), (3, other), (4, None), (4, None), (None, None), (None, None)]
+    kept = [(r["doc_id"], (r["text"] or "").removesuffix(" more")) for r in near_duplicates.drop_near_duplicates(make_docs(rows)).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, first), (None, second), (3, third), (3, other), (4, ""), (None, ""), (None, "")], key=str)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, j) for j in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
