@@ -4,7 +4,8 @@ A sequence reads better when its documents are about the same thing.  Documents
 are dealt to shards of bounded size; each shard builds a BM25 inverted index
 over token ids (inverse document frequencies come from the whole corpus).  The
 document that opens a sequence asks the index for its closest unused neighbours,
-which fill the sequence greedily; the last one is cut and opens the next, so
+again and again until they fill the sequence or none is left that shares a
+telling term; the last one is cut and opens the next, so
 only the final sequence of a shard is padded.
 """
 
@@ -29,6 +30,7 @@ CACHED_WORDS = 900_000
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 #: A document is looked up by its most telling terms; this many find its neighbours.
 QUERY_TERMS = 12
+#: Neighbours that one look-up returns.
 NEIGHBOURS = 8
 
 
@@ -152,9 +154,12 @@ def fill_sequences(docs: list[np.ndarray], idf: np.ndarray, length: int) -> Iter
     """Place every document: yields ``(document, start, tokens, sequence, offset)``."""
     index, used = ShardIndex(docs, idf), np.zeros(len(docs), bool)
     sequence = offset = 0
-    seed, close, unused = 0, [], 0
+    # ``more`` tells whether the seed may have neighbours beyond those in ``close``.
+    seed, close, more, unused = 0, [], False, 0
     while True:
-        close = [d for d in close if not used[d]]
+        if not close and more:
+            close = index.neighbours(seed, used)
+            more = bool(close)
         if close:
             doc = close.pop(0)
         else:
@@ -165,19 +170,15 @@ def fill_sequences(docs: list[np.ndarray], idf: np.ndarray, length: int) -> Iter
             doc = unused
         used[doc] = True
         if offset == 0:
-            seed, close = doc, []
-        opened, start = offset == 0, 0
+            seed, close, more = doc, [], True
+        start = 0
         while start < len(docs[doc]):
             n = min(length - offset, len(docs[doc]) - start)
             yield doc, start, n, sequence, offset
             start, offset = start + n, offset + n
             if offset == length:
                 sequence, offset = sequence + 1, 0
-                seed, opened = doc, True
-        if offset and opened:
-            close = index.neighbours(seed, used)
-        elif offset == 0:
-            close = index.neighbours(doc, used)
+                seed, close, more = doc, [], True
 
 
 def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1,

@@ -88,6 +88,17 @@ def test_packing_prefers_related_documents():
     assert sum(len(set(t)) == 1 for t in together.values()) >= len(together) - 4
 
 
+def test_packing_fills_long_sequences_with_related_documents():
+    rng = np.random.default_rng(1)
+    docs = [rng.integers(t * 30, t * 30 + 30, 20) for t in (0, 1, 2, 3) * 40]
+    found = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=120)
+    idf = np.log1p((len(docs) - found + 0.5) / (found + 0.5))
+    together = defaultdict(list)
+    for doc, _, _, sequence, _ in packing.fill_sequences(docs, idf, 400):
+        together[sequence].append(doc % 4)
+    assert len(together) == 8 and sum(len(set(t)) == 1 for t in together.values()) >= 5
+
+
 # The identifiers below are made up for these tests.
 PRIVATE = ["mail ann@example.org or a@b.c_d@e.fg now", "@x a@b @@ q@w.e.", "from 10.0.0.1 to 1.2.3.4.5.6.7.8 and 999.1.1.1 007.0.0.255",
            "card 4111 1111 1111 1111 or 4111-1111-1111-1112, 12345", "call +1 (743) 555-3824 or +12 34 or +123456789", "1" * 5000 + ".2.3",
