@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crible.llm import (decontamination, main_text, near_duplicates, packing, personal_data, quality, secrets,
-                        token_counts, toxicity)
+                        simhash, token_counts, toxicity)
 from crible.tables import table_path
 
 
@@ -97,3 +97,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of those that differ in three bits or fewer."""
+    return simhash.similar_documents(table(spark, tables_dir, "documents"))
