@@ -22,7 +22,8 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 def unicode_strip(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace."""
-    pattern = rf"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
+    # Each run is tried once, from its first character, so long runs inside a text cost no more than other text.
+    pattern = rf"^{UNICODE_SPACE_CLASS}++|(?<!{UNICODE_SPACE_CLASS}){UNICODE_SPACE_CLASS}++$"
     return F.regexp_replace(col, pattern, "")
 
 

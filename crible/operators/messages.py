@@ -38,7 +38,8 @@ BAD_SCORE = "bad_score"
 BAD_DATE = "bad_date"
 
 DEFAULT_STATUS = "pending"
-END_MARK = "end of record"
+# A number of a JSON text, after all that is none: strings may hold digits.
+NUMBER_OUTSIDE_STRINGS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 NUMERIC_VARIANTS = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
@@ -58,10 +59,22 @@ def encode(articles: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- decoding
 
-def _text_value(raw: Column, kind: Column) -> Column:
+def _text_value(raw: Column, kind: Column, source: Column, key: str) -> Column:
     return (F.when(raw.isNull() | F.is_variant_null(raw), F.lit(None).cast("string"))
             .when(kind == "STRING", F.variant_get(raw, "$", "string"))
-            .otherwise(F.to_json(raw)))
+            .otherwise(_json_text(source, key)))
+
+
+def _json_text(source: Column, key: str) -> Column:
+    """The JSON text of a key's value, with members and digits as they were sent.
+
+    JSON readers turn numbers into their own form, so numbers are read as strings,
+    marked by a digest that the record itself cannot hold.
+    """
+    mark = F.md5(source)
+    quoted = F.regexp_replace(source, F.lit(NUMBER_OUTSIDE_STRINGS), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    value = F.from_json(quoted, f"`{key}` string")[key]
+    return F.regexp_replace(value, F.concat(F.lit('"?'), mark, F.lit('([^"]*)"?')), F.lit("$1"))
 
 
 def _names_where(conditions: list[tuple[str, Column]]) -> Column:
@@ -89,11 +102,13 @@ def decode(log: DataFrame) -> DataFrame:
     # Of a repeated key the last value counts, as in most JSON readers.
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value.  Between a bracket and an end mark
-    # anything else in the text breaks the array or makes it longer.
-    df = log.withColumn("_a", F.try_parse_json(F.concat(F.lit("["), "value", F.lit(f', "{END_MARK}"]'))))
-    whole = ((F.try_variant_get("_a", "$[1]", "string") == END_MARK)
+    # anything else in the text breaks the array or makes it longer.  The mark is the
+    # text's own digest, which the text cannot hold.
+    df = log.withColumn("_mark", F.md5("value"))
+    df = df.withColumn("_a", F.try_parse_json(F.concat(F.lit("["), "value", F.lit(', "'), "_mark", F.lit('"]'))))
+    whole = ((F.try_variant_get("_a", "$[1]", "string") == F.col("_mark"))
              & F.try_variant_get("_a", "$[2]", "variant").isNull())
-    df = (df.withColumn("_v", F.when(whole, F.try_variant_get("_a", "$[0]", "variant"))).drop("_a")
+    df = (df.withColumn("_v", F.when(whole, F.try_variant_get("_a", "$[0]", "variant"))).drop("_a", "_mark")
           .withColumn("is_object", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))))
     for k in ALL_KEYS:
         df = df.withColumn(f"_r_{k}", F.when(F.col("is_object"), F.variant_get(F.col("_v"), f"$.{k}", "variant")))
@@ -116,7 +131,7 @@ def decode(log: DataFrame) -> DataFrame:
     def non_null(k):
         return raw(k).isNotNull() & ~F.is_variant_null(raw(k))
 
-    cols = {k: _text_value(raw(k), kind(k)) for k in TEXT_KEYS}
+    cols = {k: _text_value(raw(k), kind(k), F.col("value"), k) for k in TEXT_KEYS}
     score_text = F.variant_get(raw(SCORE_KEY), "$", "string")
     cols[SCORE_KEY] = (F.when(~non_null(SCORE_KEY), F.lit(None).cast("double"))
                        .when(kind(SCORE_KEY).rlike(NUMERIC_VARIANTS),

@@ -134,3 +134,23 @@ def test_marks_and_blanks_around_a_feed(spark):
         1: None, 2: None, 3: None, 4: None, 5: "malformed", 6: "malformed"}
     plan = feeds.explode_items(parsed)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_xml") + plan.count("xmltostructs") <= 1
+
+
+def test_long_runs_of_blanks_take_linear_time(spark):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from crible.functions.text import unicode_strip
+    from crible.operators.feeds import item_fields
+    from crible.operators.scoring import message_text
+    blanks = " \u00a0\t" * 350_000
+    rows = [(f"{blanks}a{blanks}b{blanks}", "a" + blanks + "b"), (blanks, ""), ("\u2003a b\n", "a b"), ("", ""), (None, None)]
+    df = spark.createDataFrame(rows, "t string, want string").coalesce(1)
+    df.select(unicode_strip(F.col("t"))).tail(1)
+    start = time.time()
+    assert df.where(~unicode_strip(F.col("t")).eqNullSafe(F.col("want"))).count() == 0
+    title, summary = item_fields(F.col("t"), F.col("t"))
+    assert df.select(title.alias("a"), summary.alias("b"), message_text(F.col("t"), F.col("t")).alias("c")).where(
+        "a = b AND c = ''").count() == 2
+    assert time.time() - start < 5

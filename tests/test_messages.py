@@ -125,6 +125,7 @@ def test_encode_round_trips_through_decode(spark, sf001):
 def test_texts_around_one_json_value(spark):
     cases = [('{"title":"x"} trailing', "invalid_json"), ('{"title":"x"}{"title":"y"}', "invalid_json"),
              ('{"title":"x"},{"title":"y"}', "invalid_json"), ('{"title":"x"}]', "invalid_json"), ("[1] x", "invalid_json"),
+             ('{"title":"x"}, "end of record"] junk', "invalid_json"), ('{"title":"x"}, "', "invalid_json"),
              ("", "invalid_json"), ("[1]", "not_object"), ("null", "not_object"), ('"{}"', "not_object"),
              ('\n\t{"title":"x"}\n', None), ('{"title":"w","title":"x"}', None), (None, "null_value"),
              ('{"title":"x","event_date":"2024-01-02T03:04\\n"}', "bad_date"),
@@ -134,3 +135,13 @@ def test_texts_around_one_json_value(spark):
     got = {r["seq"]: r for r in messages.decode(log).collect()}
     assert [got[i]["reject_reason"] for i in range(len(cases))] == [reason for _, reason in cases]
     assert all(got[i]["title"] == "x" for i, (_, reason) in enumerate(cases) if reason is None)
+
+
+def test_values_that_are_no_strings_keep_their_json_text(spark):
+    kept = ['{"b":1,"a":2}', "1.50", "1e3", "-0.0", "12345678901234567890123456789012345678901234567890", "true", "[]",
+            '[1.10,"a 2.50 \\"3.0\\" é",{"z9":null,"a":[-7E+2]}]']
+    rows = [(i, None, "k", f'{{"summary":"7.0 \\"","source":8.10,"title":0,"title":{v},"lang":5}}') for i, v in enumerate(kept)]
+    log = spark.createDataFrame(rows, "seq long, ingest_ts timestamp_ntz, msg_key string, value string")
+    got = {r["seq"]: r for r in messages.decode(log).collect()}
+    assert [got[i]["title"] for i in range(len(kept))] == kept
+    assert {(r["summary"], r["source"], r["reject_reason"]) for r in got.values()} == {('7.0 "', "8.10", None)}
