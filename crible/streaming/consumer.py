@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from crible import schemas
 from crible.operators import consumer
@@ -54,6 +55,11 @@ class Consumer:
         paths = self.ledger.paths_since_fold("changes")
         return self.spark.read.parquet(*paths) if paths else None
 
+    @staticmethod
+    def changes_schema() -> T.StructType:
+        """The columns of a batch's changes: a record's position and time, and its article."""
+        return T.StructType([schemas.MESSAGE_LOG["seq"], schemas.MESSAGE_LOG["ingest_ts"], *schemas.ARTICLE_FIELDS])
+
     def table(self) -> DataFrame:
         changes = self.changes()
         return self.initial if changes is None else article_table.upsert(self.initial, changes, now=self.now)

@@ -19,6 +19,7 @@ from crible.sources import fs, model_store
 from crible.sources.log import ArticleLog
 from crible.streaming.consumer import Consumer
 from crible.streaming.ledger import Ledger
+from crible.streaming.reports import ReportKeeper
 
 #: Length of a list of trending stories, and the collection cycle that it covers.
 TRENDING_ROWS = 10
@@ -67,6 +68,16 @@ def source_verdict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stats_source(reports.clean(reports.dedup(table)))
 
 
+def incremental_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports by publisher and by day, corrected for what the streamed log changed."""
+    root = session.run_folder(spark, "reports")
+    c = score_upsert_consumer(spark, tables_dir, root)
+    c.run()
+    keeper = ReportKeeper(spark, c, tables.table_path(tables_dir, "news"), f"{root}/reports")
+    keeper.update()
+    return keeper.reports()
+
+
 # ------------------------------------------------------------ topic stream
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
