@@ -17,6 +17,7 @@ from crible.plans import feeds as feed_plans
 from crible.plans import training
 from crible.sources import fs, model_store
 from crible.sources.log import ArticleLog
+from crible.streaming.bursts import BurstFinder
 from crible.streaming.consumer import Consumer
 from crible.streaming.ledger import Ledger
 from crible.streaming.reports import ReportKeeper
@@ -155,6 +156,14 @@ def trending_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("window_start", "rank", "news_uid", "last.*", "messages"))
 
 
+def story_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bursts in which each article was sent, over the whole streamed log."""
+    root = session.run_folder(spark, "bursts")
+    finder = BurstFinder(spark, retained_log(spark, tables_dir, root), f"{root}/bursts")
+    finder.run()
+    return finder.bursts()
+
+
 # ------------------------------------------------------------ stop and restart
 
 def stream_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
