@@ -1,7 +1,8 @@
 """Packing of documents into fixed-length training sequences by lexical retrieval.
 
 A sequence reads better when its documents are about the same thing.  Documents
-are dealt to shards of bounded size; each shard builds a BM25 inverted index
+whose rarest shared term is the same go to one shard, as far as the shards' size
+allows, so that they meet in corpora of any size; each shard builds a BM25 inverted index
 over token ids (inverse document frequencies come from the whole corpus).  The
 document that opens a sequence asks the index for its closest unused neighbours,
 again and again until they fill the sequence or none is left that shares a
@@ -56,12 +57,14 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(b".,").lower()
         text = stem.decode("utf-8")
+        if not stem.isascii():
+            text = self.tokenizer.normalizer.normalize_str(text)
         if not text.isalpha():
             ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
             found = struct.pack(self.pack % len(ids), *ids)
         elif stem == word:
             if not stem.isascii():
-                [(text, _)] = self.bytes.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
+                [(text, _)] = self.bytes.pre_tokenize_str(text)
             ids = [token.id for token in self.model.tokenize(text)]
             found = struct.pack(self.pack % len(ids), *ids)
         else:
@@ -189,7 +192,8 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
     sequence_id, offset``.  ``ids`` holds the piece's token ids as unsigned
     little-endian 32-bit integers; each token of a document, its closing id
     included, lies in exactly one piece, and the pieces of a sequence follow
-    each other from offset 0.  A NULL or empty text is its closing id alone.
+    each other from offset 0.  Documents are
+    taken in order of id and text, so ties always fall alike.  A NULL or empty text is its closing id alone.
     Repeated rows and NULL ids are packed like any other row; an empty table
     gives no rows.
     """
@@ -203,10 +207,22 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
     found[list(counts)] = list(counts.values())
     idf = np.log1p((n_docs - found + 0.5) / (found + 0.5))
     shards = -(-tokens // shard_tokens) or 1
+    # A term that one document has brings nobody together; ties go to the first id.
+    rarity = np.where(found > 1, found, np.inf)
+    parts = np.maximum(1, np.ceil(found * tokens / max(n_docs, 1) / shard_tokens)).astype(np.int64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(b, dtype) for b in batch.column("ids").to_pylist()]
+            terms = [int(i[rarity[i].argmin()]) for i in ids]
+            yield batch.append_column("term", pa.array(terms, pa.int64())).append_column("parts", pa.array(parts[terms]))
 
     def pack_shard(table: pa.Table) -> pa.Table:
-        texts = [np.frombuffer(b, dtype) for b in table.column("ids").to_pylist()]
-        ids, shard = table.column("doc_id").to_pylist(), table.column("shard")[0].as_py()
+        # In one order whatever the shuffle delivers, so that a repeated task packs alike.
+        docs = sorted(zip(table.column("doc_id").to_pylist(), table.column("ids").to_pylist()),
+                      key=lambda d: (d[0] is None, d[0] or 0, d[1]))
+        ids, texts = [i for i, _ in docs], [np.frombuffer(b, dtype) for _, b in docs]
+        shard = table.column("shard")[0].as_py()
         rows = [(ids[d], start, n, texts[d][start:start + n].astype("<u4").tobytes(), len(texts[d]),
                  (shard << 32) + sequence, offset)
                 for d, start, n, sequence, offset in fill_sequences(texts, idf, length)]
@@ -214,6 +230,8 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
                  "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()}
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())], list(kinds))
 
-    return (encoded.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)))
+    part = F.pmod(F.xxhash64("doc_id", "ids"), "parts")
+    return (encoded.mapInArrow(deal, "doc_id long, ids binary, term long, parts long")
+            .select("doc_id", "ids", F.pmod(F.xxhash64("term", part), F.lit(shards)).alias("shard"))
             .groupBy("shard").applyInArrow(pack_shard, "doc_id long, start long, length long, ids binary, "
                                                        "doc_tokens long, sequence_id long, offset long"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from crible.llm.batches import documents, map_batches, steps, texts_of
-from crible.llm.spans import Span, overlaps, span_list
+from crible.llm.spans import Span, overlap_test, span_list
 from crible.operators.broadcast import broadcast_if_small
 from crible.session import materialize
 
@@ -32,8 +32,11 @@ KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS = 8
 #: Characters on each side by which copies of one passage are told.
 PASSAGE_CHARS = 60
-#: Different passages, or documents, that must hold both a word and an entity to count as evidence.
-MIN_EVIDENCE = 3
+#: Different passages that must hold both a word and an entity.  One is enough: a name that stands once in
+#: the corpus, beside an address that stands once, gives the address away.
+MIN_PASSAGES = 1
+#: Different documents that must hold both, for words that stand elsewhere in the document.
+MIN_DOCUMENTS = 3
 #: Distinct words a task counts before it hands them on.
 COUNTED_WORDS = 500_000
 
@@ -84,7 +87,8 @@ def find_entities(text: str) -> list[Span]:
 
 def _words_outside(text: str, spans: list[Span]) -> list[tuple[str, int, int]]:
     """``(word, start, end)`` of every word that is no part of an entity."""
-    return [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text) if not overlaps(m.start(), m.end(), spans)]
+    overlaps = overlap_test(spans)
+    return [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text) if not overlaps(m.start(), m.end())]
 
 
 def _contexts(text: str, spans: list[Span]) -> tuple[list[dict], list[dict], list[str]]:
@@ -131,24 +135,25 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 def disclosing_words(found: DataFrame, docs: DataFrame, generalise: float, remove: float) -> DataFrame:
     """``entity, word, removed``: words that reveal an entity beyond a threshold."""
-    def mentions(context: DataFrame) -> DataFrame:
+    def mentions(context: DataFrame, least: int) -> DataFrame:
         return (context.select("entity", "evidence").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
-                .where(F.col("mentions") >= MIN_EVIDENCE))
+                .where(F.col("mentions") >= least))
 
-    def pairs(context: DataFrame, entities: DataFrame) -> DataFrame:
+    def pairs(context: DataFrame, entities: DataFrame, least: int) -> DataFrame:
         # Copies of one passage are one piece of evidence.
         return (context.select("entity", "word", "evidence").distinct().groupBy("entity", "word")
-                .agg(F.count("*").alias("together")).where(F.col("together") >= MIN_EVIDENCE).join(entities, "entity"))
+                .agg(F.count("*").alias("together")).where(F.col("together") >= least).join(entities, "entity"))
 
     passages = found.select(F.explode("contexts").alias("c")).select("c.*")
     held = found.select(F.explode("held").alias("h"), "vocabulary").select("h.*", "vocabulary")
     # An entity without enough documents has no evidence, so their words need no comparison.
-    frequent = broadcast_if_small(materialize(mentions(held)))
+    frequent = broadcast_if_small(materialize(mentions(held, MIN_DOCUMENTS)))
     whole = held.join(frequent.select("entity"), "entity").select("entity", "evidence", F.explode("vocabulary").alias("word"))
     total = F.lit(float(max(2, docs.count())))
     mutual = F.log(F.col("together") * total / (F.col("mentions") * F.greatest("documents", "together")))
     share = mutual / F.log(total / F.col("mentions"))
-    return (pairs(passages, mentions(passages)).union(pairs(whole, frequent)).join(_word_counts(docs), "word")
+    return (pairs(passages, mentions(passages, MIN_PASSAGES), MIN_PASSAGES)
+            .union(pairs(whole, frequent, MIN_DOCUMENTS)).join(_word_counts(docs), "word")
             .where(F.col("mentions") < total / 2).withColumn("share", share)
             .where(F.col("share") >= generalise)
             .groupBy("entity", "word").agg(F.max(F.col("share") >= remove).alias("removed")))

@@ -119,7 +119,12 @@ class LineModel:
 
 
 def fit(sequences: list[np.ndarray], labels: list[int], rounds: int = 80, rate: float = 0.15) -> LineModel:
-    """Maximise the likelihood of sequences whose lines all carry the document's label."""
+    """Maximise the likelihood of sequences whose lines all carry the document's label.
+
+    Without sequences of both labels there is nothing to tell apart, and every line is content.
+    """
+    if len(set(labels)) < 2:
+        return LineModel(np.eye(1, FEATURES)[0], np.zeros((2, 2)))
     parts = [(s[i:i + TRAINED_LINES], y) for s, y in zip(sequences, labels) for i in range(0, len(s), TRAINED_LINES)]
     longest = max((len(p) for p, _ in parts), default=1)
     x = np.zeros((len(parts), longest, FEATURES))
@@ -164,7 +169,8 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> LineMode
     """Fit on at most ``per_label`` documents of each ``labels.quality`` value.
 
     Lines take the label of their document; what good and bad documents share
-    ends up near the middle, and the run of the lines decides.
+    ends up near the middle, and the run of the lines decides.  Without documents of both
+    labels the model takes all lines for content, so the plain counts decide alone.
     """
     sample = None
     for quality in (0, 1):

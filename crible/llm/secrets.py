@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crible.llm.batches import documents, map_batches, texts_of
-from crible.llm.spans import Span, overlaps
+from crible.llm.spans import Span, overlap_test
 from crible.session import materialize
 
 KINDS = ("assign", "access", "hex")
@@ -51,8 +51,8 @@ def find_credentials(text: str) -> list[tuple[Span, str]]:
 
 def _suspects(text: str, known: list[Span]) -> list[tuple[str, int, int]]:
     """Long tokens outside the known spans that are no plain words."""
-    return [(m[0], *m.span()) for m in _LONG.finditer(text)
-            if not _PLAIN.fullmatch(m[0]) and not overlaps(*m.span(), known)]
+    overlaps = overlap_test(known)
+    return [(m[0], *m.span()) for m in _LONG.finditer(text) if not _PLAIN.fullmatch(m[0]) and not overlaps(*m.span())]
 
 
 def _identifier(text: str) -> str | None:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
+from collections.abc import Callable
 
 Span = tuple[str, int, int]
 
@@ -15,5 +17,18 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode("ascii")).hexdigest()
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(a < end and start < b for _, a, b in spans)
+def overlap_test(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A function that tells whether ``start, end`` overlaps any of the spans, by binary search."""
+    starts, ends = [], []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def overlaps(start: int, end: int) -> bool:
+        at = bisect_left(starts, end)
+        return at > 0 and ends[at - 1] > start
+
+    return overlaps

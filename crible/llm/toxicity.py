@@ -4,6 +4,7 @@ Only documents carry labels, but it takes one bad sentence to spoil a text.
 Each sentence gets a probability from its words, and a document is toxic unless
 all of its sentences are harmless (noisy-or).  Fitting the word weights to
 document labels through that formula makes them tell which sentences offend.
+The small chance that any sentence has is counted once a text, not once a sentence.
 """
 
 from __future__ import annotations
@@ -63,10 +64,15 @@ class SentenceModel:
         return len(known) == len(new)
 
     def score(self, text: str) -> float:
-        """Probability that at least one sentence is toxic."""
+        """Probability that at least one sentence is toxic.
+
+        What a sentence without telling words adds counts once for the whole text, so
+        no text turns toxic by its length.
+        """
         if self._all_harmless(text):
-            return float(-np.expm1(-len(sentences(text)) * np.log1p(np.exp(self.bias))))
-        return float(-np.expm1(-np.logaddexp(0, self._sums(text)).sum()))
+            return float(1 / (1 + np.exp(-self.bias))) if sentences(text) else 0.0
+        base = np.logaddexp(0, self.bias)
+        return float(-np.expm1(-base - np.maximum(np.logaddexp(0, self._sums(text)) - base, 0).sum()))
 
 
 def _telling(docs: list[list[list[str]]], labels: list[int]) -> list[str]:
@@ -106,11 +112,14 @@ def fit(texts: list[str], labels: list[int], weight: list[float], rounds: int =
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
         z = np.bincount(sentence, theta[:-1][feature], at) + theta[-1]
-        clean = np.bincount(owner, -np.logaddexp(0, z), len(y))
+        base, chance = np.logaddexp(0, theta[-1]), 1 / (1 + np.exp(-theta[-1]))
+        telling = z >= theta[-1]
+        clean = -base - np.bincount(owner, telling * (np.logaddexp(0, z) - base), len(y))
         toxic = np.maximum(-np.expm1(clean), 1e-9)
         slope = np.where(y == 1, np.exp(clean) / toxic, -1.0) * share
-        push = slope[owner] / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(feature, push[sentence], len(index)), push.sum())
+        push = slope[owner] * telling / (1 + np.exp(-z))
+        gradient = np.append(np.bincount(feature, push[sentence], len(index)),
+                             push.sum() + chance * (slope.sum() - (slope[owner] * telling).sum()))
         gradient[:-1] -= penalty * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         theta += rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)

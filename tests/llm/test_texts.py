@@ -53,6 +53,7 @@ def test_packing_places_every_token_once(make_docs, odd_docs, tokenizer_dir):
     tokenizer = Tokenizer.from_file(path)
     rng = random.Random(1)
     texts = {i: _words(rng, rng.choice([0, 3, 40, 900])) for i in range(60)}
+    texts[61] = "İstanbul İ. aİb DİYARBAKIR ǅ ﬁne Straße"
     texts[60] = "It's THE end., <|endoftext|> É…, naïve (x) 12,5 don't"
     pieces = packing.pack(make_docs(texts.items()), path, length=256, shard_tokens=6000).collect()
     found, sequences = defaultdict(dict), defaultdict(list)
@@ -73,10 +74,25 @@ def test_packing_places_every_token_once(make_docs, odd_docs, tokenizer_dir):
         assert at <= 256
     tokens = sum(p["length"] for p in pieces)
     assert len(sequences) * 256 < tokens * 1.15
+    rows = sorted(texts.items(), key=lambda r: r[1])
+    assert sorted(packing.pack(make_docs(rows).coalesce(1), path, length=256, shard_tokens=6000).collect()) == sorted(pieces)
     odd = packing.pack(odd_docs, path).collect()
     assert sum(p["start"] == 0 for p in odd) == ODD_ROWS
 
 
+def test_related_documents_meet_across_shards(make_docs, tokenizer_dir):
+    from tokenizers import Tokenizer
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    telling = [t for t in Tokenizer.from_file(path).get_vocab() if t.isalpha() and t.islower() and len(t) > 6]
+    rng = random.Random(9)
+    docs = [(i, " ".join([sorted(telling)[i % 100], *rng.choices(["one", "two", "three", "four", "five"], k=60)])) for i in range(500)]
+    together = defaultdict(set)
+    for p in packing.pack(make_docs(docs), path, length=310, shard_tokens=2000).collect():
+        together[p["doc_id"]].add(p["sequence_id"])
+    met = [bool(together[i] & together[i + 100]) for i in range(400)]
+    assert len({s >> 32 for own in together.values() for s in own}) > 8 and np.mean(met) > 0.4
+
+
 def test_packing_prefers_related_documents():
     rng = np.random.default_rng(0)
     docs = [rng.integers(t * 100, t * 100 + 100, 50) for t in (0, 1, 2, 3) * 10]
@@ -239,6 +255,10 @@ def test_quality_on_held_out_documents(spark, sf001, odd_docs):
     kept = quality.keep_good(odd_docs, model)
     assert kept.columns == odd_docs.columns and kept.count() == judged.where("kept").count()
     assert quality.judge(docs.limit(0), quality.train(docs.limit(0), labels)).count() == 0
+    # Without labels of both kinds the plain counts decide.
+    for usable in (labels.limit(0), labels.where("quality = 0"), labels.where("quality = 1"), labels.where("doc_id < 0")):
+        plain = quality.judge(docs, quality.train(docs, usable))
+        assert plain.where("kept = base_failed").count() == 0 < plain.where("kept").count()
 
 
 def test_toxicity_on_held_out_documents(spark, make_docs, odd_docs):
@@ -262,6 +282,31 @@ def test_toxicity_on_held_out_documents(spark, make_docs, odd_docs):
     odd = toxicity.score_documents(odd_docs, model)
     assert odd.count() == ODD_ROWS and odd.where("not score between 0 and 1").count() == 0
     assert toxicity.train(docs.limit(0), labels).score("anything at all.") < 0.5
+    # Harmless sentences never add up; mixed ones score as a plain noisy-or over what exceeds a harmless one.
+    clean = ". ".join(_words(rng, 5) for _ in range(5000))
+    assert model.score(clean) < 0.5 < model.score(f"{clean}. you {insults[0]}. {clean}")
+    for _, mixed, _ in rows[:50]:
+        quiet, base = 1.0, model.sentence_scores("zz")[0]
+        for p in model.sentence_scores(mixed):
+            quiet *= min(1.0, (1 - p) / (1 - base))
+        assert model.score(mixed) == pytest.approx(1 - (1 - base) * quiet, abs=1e-9)
+
+
+def test_many_spans_in_one_text_take_linear_time():
+    import time
+
+    from crible.llm.spans import overlap_test
+    start = time.time()
+    text = " ".join(f"name{i} user{i}@example.org 0123456789abcdef0123456789abc{i:05d} keyWithoutSpan{i}abcdef" for i in range(50_000))
+    assert len(personal_data._contexts(text, personal_data.find_entities(text))[1]) == 50_000
+    assert len(secrets._suspects(text, [s for s, _ in secrets.find_credentials(text)])) == 50_000
+    assert time.time() - start < 20
+    rng = random.Random(4)
+    spans = [("x", a, a + rng.randint(1, 9)) for a in rng.sample(range(500), 60)]
+    test = overlap_test(spans)
+    for a in range(510):
+        for b in (a + 1, a + 7):
+            assert test(a, b) == any(s < b and a < e for _, s, e in spans)
 
 
 def test_spans_digest(spark, sf001):
