@@ -94,8 +94,7 @@ def decode(log: DataFrame) -> DataFrame:
 
     Input columns: ``seq, ingest_ts, msg_key, value``.  Output keeps them and
     adds ``is_object``, the eight typed article columns, ``bad_fields``,
-    ``present_keys``, ``summary_present``, ``status_present`` and
-    ``reject_reason`` (NULL when the record is accepted).
+    ``present_keys``, ``summary_present`` and ``reject_reason`` (NULL when the record is accepted).
 
     Each stage is a named column so that every parse runs once per row.
     """
@@ -151,8 +150,7 @@ def decode(log: DataFrame) -> DataFrame:
     df = df.select(*log.columns, "_v", "is_object", "_slice", *schemas.ARTICLE_COLUMNS,
                    F.when(F.col("is_object"), bad_fields).alias("bad_fields"),
                    F.when(F.col("is_object"), present_keys).alias("present_keys"),
-                   F.coalesce(raw("summary").isNotNull(), F.lit(False)).alias("summary_present"),
-                   F.coalesce(raw("verification_status").isNotNull(), F.lit(False)).alias("status_present"))
+                   F.coalesce(raw("summary").isNotNull(), F.lit(False)).alias("summary_present"))
 
     # The first branch never fires; it keeps the marker column referenced.
     reason = (F.when(F.col("_slice") < 0, F.lit(None).cast("string"))
@@ -192,10 +190,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def conform(accepted_records: DataFrame) -> DataFrame:
     """Accepted records in the stored table's shape, with column defaults.
 
-    ``verification_status`` defaults to ``pending`` only when its key was
-    omitted; an explicit null stays NULL.  ``id`` is assigned on insert.
+    ``verification_status`` defaults to ``pending`` only for a batch without that
+    column; a record that lacks the key keeps its NULL.  ``id`` is assigned on insert.
     """
-    status = F.when(F.col("status_present"), F.col("verification_status")).otherwise(F.lit(DEFAULT_STATUS))
+    status = (F.col("verification_status") if "verification_status" in accepted_records.columns
+              else F.lit(DEFAULT_STATUS))
     return accepted_records.select(
         "seq", F.lit(None).cast("long").alias("id"),
         "news_uid", "title", "summary", "source", "publication_date", "event_date",

@@ -54,6 +54,28 @@ def stats_daily(cleaned: DataFrame) -> DataFrame:
             .orderBy("day", "verification_status"))
 
 
+def verdict_cube(cleaned: DataFrame) -> DataFrame:
+    """Counts and mean scores by publisher, month and verdict, with every subtotal and the total.
+
+    A column that is summed over is NULL and has its ``all_`` flag set, which tells it
+    from a NULL in the data.  Scores of different publishers are never averaged.  The
+    total is there even without articles.
+    """
+    rows = cleaned.select("source", F.trunc(F.to_date("publication_date"), "month").alias("month"),
+                          "verification_status", "confidence_score")
+    flags = {"all_sources": "source", "all_months": "month", "all_statuses": "verification_status"}
+    levels = rows.cube("source", "month", "verification_status").agg(
+        *((F.grouping(column) == 1).alias(flag) for flag, column in flags.items()),
+        F.count(F.lit(1)).alias("count"), F.round(F.avg("confidence_score"), 3).alias("mean"))
+    keys = [*flags, "source", "month", "verification_status"]
+    # Cubing nothing gives nothing, so a total of none joins the real one.
+    nothing = rows.sparkSession.range(1).select(
+        *(F.lit(True).alias(flag) for flag in flags), *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in flags.values()),
+        F.lit(0).cast("long").alias("count"), F.lit(None).cast("double").alias("mean"))
+    return (levels.select(*keys, "count", "mean").unionByName(nothing).groupBy(*keys)
+            .agg(F.sum("count").alias("count"), F.max(F.when(~F.col("all_sources"), F.col("mean"))).alias("avg_confidence")))
+
+
 def status_counts(news: DataFrame) -> DataFrame:
     return news.groupBy("verification_status").agg(F.count(F.lit(1)).alias("count"))
 

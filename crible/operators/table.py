@@ -139,6 +139,33 @@ def insert_new(table: DataFrame, records: DataFrame, base: DataFrame | None = No
     return table.select(*schemas.NEWS_COLUMNS).unionByName(new_rows)
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the table ``old`` into ``new``: one row per id that differs.
+
+    ``change`` is ``insert``, ``delete`` or ``update``, ``changed_columns`` names an
+    update's columns that differ, and the table's columns hold the new values (of a
+    deleted row, the old ones).  NULL equals NULL only.
+    """
+    others = [c for c in schemas.NEWS_COLUMNS if c != "id"]
+    sides = [df.select("id", F.struct(*others).alias(name)) for df, name in ((old, "old"), (new, "new"))]
+    both = sides[0].join(sides[1], "id", "full_outer")
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c))
+                                          for c in sorted(others))))
+    change = (F.when(F.col("old").isNull(), F.lit("insert")).when(F.col("new").isNull(), F.lit("delete"))
+              .when(F.size(differing) > 0, F.lit("update")))
+    none = F.array().cast("array<string>")
+    return (both.select(change.alias("change"), differing.alias("changed_columns"), "id", F.coalesce("new", "old").alias("row"))
+            .where("change IS NOT NULL")
+            .select("change", F.when(F.col("change") == "update", F.col("changed_columns")).otherwise(none).alias("changed_columns"),
+                    "id", *(F.col(f"row.{c}").alias(c) for c in others)))
+
+
+def apply_changes(old: DataFrame, changed: DataFrame) -> DataFrame:
+    """The table that ``changes`` compared with ``old``."""
+    return (old.join(changed.select("id"), "id", "left_anti").select(*schemas.NEWS_COLUMNS)
+            .unionByName(changed.where("change != 'delete'").select(*schemas.NEWS_COLUMNS)))
+
+
 # A fixed sample article that operators insert to check a fresh table.
 SAMPLE_ARTICLE = {
     "news_uid": "sample-0001",

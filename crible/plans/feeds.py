@@ -81,7 +81,8 @@ def message_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir)
+    # Three counts read the parsed responses; parsing is most of the work.
+    parsed = session.materialize(_parsed(spark, tables_dir).select(*feeds.FEED_KEY, "fetched_at", "reason", "items"))
     srcs = tables.sources(spark, tables_dir)
     return feeds.health(parsed, feeds.fallback_choice(parsed), feeds.collect(parsed, srcs))
 

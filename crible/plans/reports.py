@@ -91,6 +91,11 @@ def stats_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stats_daily(_clean(spark, tables_dir))
 
 
+def verdict_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles by publisher, publication month and verdict, with every total and subtotal."""
+    return reports.verdict_cube(reports.clean(reports.dedup(tables.news(spark, tables_dir))))
+
+
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.status_counts(tables.news(spark, tables_dir))
 

@@ -12,10 +12,18 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from crible.sources import fs
+
+#: Folders that ``materialize`` made inside the current ``passing_tables`` block.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app: str = "crible") -> SparkSession:
@@ -76,10 +84,29 @@ def materialize(df: DataFrame) -> DataFrame:
         checkpoint_root(spark)
         return df.checkpoint(eager=True)
     path = run_folder(spark, "materialized")
+    if _passing.get() is not None:
+        _passing.get().append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` writes inside the block once the block ends.
+
+    For work that is repeated without end, such as micro-batches: their results
+    must be written elsewhere inside the block.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            fs.delete(spark, path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint folder."""
     root = checkpoint_root(spark)

@@ -81,8 +81,11 @@ class BurstFinder:
         self.ledger = Ledger(spark, self.root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.ledger.is_committed(batch_id):
-            return
+        if not self.ledger.is_committed(batch_id):
+            with session.passing_tables(self.spark):
+                self._take_in(batch, batch_id)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         done = self.ledger.batches()
         last = self.ledger.read(done[-1]) if done else {"seq": None, "newest": None}
         newest = last["newest"] and dt.datetime.fromisoformat(last["newest"])

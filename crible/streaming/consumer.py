@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from crible import schemas
 from crible.operators import consumer
 from crible.operators import table as article_table
+from crible.session import passing_tables
 from crible.sources import model_store
 from crible.sources.log import ArticleLog
 from crible.streaming.ledger import Ledger
@@ -73,8 +74,11 @@ class Consumer:
 
     # -- one micro-batch -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.ledger.is_committed(batch_id):
-            return
+        if not self.ledger.is_committed(batch_id):
+            with passing_tables(self.spark):
+                self._take_in(batch, batch_id)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         decoded = consumer.decode_slice(batch.select(*schemas.MESSAGE_LOG.fieldNames()), dedupe=False)
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         consumer.dead_letters(decoded).write.mode("overwrite").parquet(self.ledger.path("dead_letters", batch_id))

@@ -90,7 +90,9 @@ def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
-        batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(ledger.path("records", batch_id))
+        # A key's records follow each other by position, over one file or several.
+        (batch.dropDuplicates(["seq"]).repartitionByRange("msg_key", "seq").sortWithinPartitions("msg_key", "seq")
+         .write.mode("overwrite").parquet(ledger.path("records", batch_id)))
         ledger.commit(batch_id)
 
     (log.stream().writeStream.foreachBatch(deliver)
@@ -119,9 +121,10 @@ def _stream_verdicts(spark: SparkSession, tables_dir: str, root: str,
         if ledger.is_committed(batch_id):
             return
         terms, meta = model_store.load(spark, model)
-        (consumer.scored_records(consumer.decode_slice(batch), terms, meta)
-         .select("seq", "ingest_ts", "news_uid", "title", "verification_status")
-         .write.mode("overwrite").parquet(ledger.path("verdicts", batch_id)))
+        with session.passing_tables(spark):
+            (consumer.scored_records(consumer.decode_slice(batch), terms, meta)
+             .select("seq", "ingest_ts", "news_uid", "title", "verification_status")
+             .write.mode("overwrite").parquet(ledger.path("verdicts", batch_id)))
         ledger.commit(batch_id)
 
     (log.stream(max_files_per_trigger).writeStream.foreachBatch(judge)
@@ -222,8 +225,11 @@ class Collector:
         return responses
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.ledger.is_committed(batch_id):
-            return
+        if not self.ledger.is_committed(batch_id):
+            with session.passing_tables(self.spark):
+                self._take_in(batch, batch_id)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         parsed = feeds.parsed_snapshots(batch).select(*RESPONSE)
         responses = session.materialize(self._open(parsed).dropDuplicates(["snapshot_id"]))
         first = F.min(F.when(F.col("reason").isNull() & (F.size("items") > 0), F.col("url_rank")))

@@ -199,7 +199,6 @@ def decode(rec: dict) -> dict:
     out["bad_fields"] = sorted(bad)
     out["present_keys"] = sorted(k for k in KEYS if k in obj)
     out["summary_present"] = "summary" in obj
-    out["status_present"] = "verification_status" in obj
     out["obj"] = obj
     reason = None
     if out["title"] is None:
