@@ -9,6 +9,9 @@ along each benchmark item, reach the wanted recall.  Keys are taken from walks
 of several lengths, and an item uses only those that its words suffice for: what
 follows the passage in a document never counts.  Every start in every document
 is embedded, and what shares a key with an item is verified by edit distance.
+
+Walks are too coarse for items of a few words.  Those are cut into one piece more
+than they may have edits, so that some piece is intact in every passage to be found.
 """
 
 from __future__ import annotations
@@ -25,10 +28,14 @@ from crible.llm.batches import documents, keep_rows, map_batches, texts_of
 
 #: Steps of the random walk, positions per key, and keys per window and length of walk.
 STEPS, SAMPLED, REPEATS = 24, 4, 6
-#: Words between the windows of an item, and the fewest words that make an item.
-STRIDE, MIN_WORDS = 4, 8
-#: Lengths of walk that keys sample; the shortest cannot leave the shortest item.
-LENGTHS = (STEPS, 12, MIN_WORDS)
+#: Words between the windows of an item, and the fewest words that a window has.
+STRIDE, WINDOW_WORDS = 4, 8
+#: Lengths of walk that keys sample; the shortest cannot leave a window.
+LENGTHS = (STEPS, 12, WINDOW_WORDS)
+#: Items of up to so many words are found by their pieces.
+SHORT_WORDS = 11
+#: Fewest words of an item that speak against a document; fewer stand in texts that never saw the benchmark.
+TELLING_WORDS = 8
 #: Bits of the first look-up table for keys.
 TABLE_BITS = 20
 #: Items handled in one pass over the documents.
@@ -100,13 +107,29 @@ def edits_inside(item: np.ndarray, codes: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def run_keys(codes: np.ndarray, words: int) -> np.ndarray:
+    """A key for every run of ``words`` words."""
+    found = np.zeros(max(0, len(codes) - words + 1), np.uint64)
+    for i in range(words):
+        found = (found ^ found >> np.uint64(29)) * FACTORS[0, 0] + codes[i:i + len(found)]
+    return found * FACTORS[0, 1]
+
+
 class ItemIndex:
-    """Keys of all windows of the benchmark items."""
+    """Keys of the windows of long benchmark items, and of the pieces of short ones."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float):
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, min_words: int):
         self.max_edits = max_edits
-        self.items = [(i, c) for i, c in ((i, word_codes(t)) for i, t in items) if len(c) >= MIN_WORDS]
-        starts = [(n, s) for n, (_, c) in enumerate(self.items) for s in range(0, len(c) - MIN_WORDS + 1, STRIDE)]
+        self.items = [(i, c) for i, c in ((i, word_codes(t)) for i, t in items) if len(c) >= max(1, min_words)]
+        #: By length of piece: key to items and where the piece stands in them.
+        self.pieces: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        for n, (_, c) in enumerate(self.items):
+            if len(c) <= SHORT_WORDS:
+                cuts = np.linspace(0, len(c), int(max_edits * len(c)) + 2).astype(int).tolist()
+                for a, b in zip(cuts, cuts[1:]):
+                    self.pieces.setdefault(b - a, {}).setdefault(int(run_keys(c[a:b], b - a)[0]), []).append((n, a))
+        starts = [(n, s) for n, (_, c) in enumerate(self.items) if len(c) > SHORT_WORDS
+                  for s in range(0, len(c) - WINDOW_WORDS + 1, STRIDE)]
         padded = [np.concatenate([c, np.zeros(STEPS, np.uint64)]) for _, c in self.items]
         begin = np.cumsum([0] + [len(c) for c in padded])
         where = np.array([begin[n] + s for n, s in starts], np.int64)
@@ -147,6 +170,10 @@ class ItemIndex:
             for at in np.flatnonzero(near).tolist():
                 for item, offset in own.get(int(row[at]), ()):
                     places.add((at, item, offset))
+        for words, own in self.pieces.items():
+            row = run_keys(joined[:begin[-1]], words)
+            for at in np.flatnonzero(np.isin(row, np.array(list(own), np.uint64))).tolist():
+                places.update((at, item, offset) for item, offset in own[int(row[at])])
         done: dict[tuple[int, int], int] = {}
         tried: dict[tuple[int, int], int] = {}
         for at, item, offset in sorted(places):
@@ -169,9 +196,9 @@ class ItemIndex:
 
 
 @lru_cache(maxsize=2)
-def item_index(items: tuple[tuple[int, str], ...], max_edits: float) -> ItemIndex:
+def item_index(items: tuple[tuple[int, str], ...], max_edits: float, min_words: int) -> ItemIndex:
     """One index per worker process, since word codes hold within a process only."""
-    return ItemIndex(list(items), max_edits)
+    return ItemIndex(list(items), max_edits, min_words)
 
 
 def _blocks(items: DataFrame) -> list[tuple[tuple[int, str], ...]]:
@@ -182,17 +209,18 @@ def _blocks(items: DataFrame) -> list[tuple[tuple[int, str], ...]]:
             for b in range(blocks)] or [()]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_words: int = 1) -> DataFrame:
     """Benchmark passages in every whole text.
 
     Returns ``doc_id, item_id, first_word, end_word, edits``: one row per
     passage within ``max_edits`` word edits per word of the item.  Words are
-    runs of letters and digits, in any case.  NULL or empty texts and items
-    match nothing, items below ``MIN_WORDS`` words are no evidence and are
-    passed over; repeated documents are each reported; empty tables give no rows.
+    runs of letters and digits, in any case.  Passages of items of up to
+    ``SHORT_WORDS`` words are all found, of longer ones at least nine in ten.  NULL or
+    empty texts and items match nothing, and items below ``min_words`` words are passed
+    over; repeated documents are each reported; empty tables give no rows.
     """
     def passages(block):
-        index = item_index(block, max_edits)
+        index = item_index(block, max_edits, min_words)
 
         def work(batch: pa.RecordBatch):
             rows = [(doc, *m) for doc, found in zip(batch.column("doc_id").to_pylist(), index.matches(texts_of(batch)))
@@ -205,10 +233,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> Dat
     return reduce(DataFrame.union, found)
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
+def drop_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_words: int = TELLING_WORDS) -> DataFrame:
     """The rows of ``docs``, all columns, without a benchmark passage."""
     def clean(block):
-        index = item_index(block, max_edits)
+        index = item_index(block, max_edits, min_words)
         return lambda batch: [not found for found in index.matches(texts_of(batch))]
 
     return reduce(lambda kept, block: keep_rows(kept, partial(clean, block)), _blocks(items), docs)

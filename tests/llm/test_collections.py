@@ -168,6 +168,36 @@ def test_short_items_are_found_inside_long_documents(spark, make_docs):
     assert found == {(i, i, 50, 50 + len(words), 0) for i, words in items}
 
 
+def _most_edits(rng, words):
+    """As many edits as are allowed, at different places."""
+    out = [[w] for w in words]
+    for at in rng.sample(range(len(words)), len(words) // 5):
+        new = f"x{rng.randrange(10**9)}"
+        out[at] = rng.choice([[], [new], [out[at][0], new], [new, out[at][0]]])
+    return [w for own in out for w in own]
+
+
+def test_recall_at_the_allowed_edits_for_every_length(spark, make_docs):
+    rng = random.Random(4)
+    items, rows = [], []
+    for size in [*range(1, 25), 40]:
+        for _ in range(100 if size > decontamination.SHORT_WORDS else 20):
+            words = [f"i{len(items)}w{k}" for k in range(size)]
+            items.append((len(items), " ".join(words)))
+            rows.append((len(rows), " ".join(_text(rng, 30) + _most_edits(rng, words) + _text(rng, 30))))
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(make_docs(rows), table).collect()}
+    assert {d for d, _ in found} >= {i for i, text in items if len(text.split()) <= decontamination.SHORT_WORDS}
+    assert all(d == i for d, i in found)
+    by_length = defaultdict(list)
+    for i, text in items:
+        by_length[len(text.split())].append((i, i) in found)
+    assert min(map(np.mean, by_length.values())) >= 0.9, {n: np.mean(v) for n, v in by_length.items()}
+    # A few words speak against no document.
+    kept = {r["doc_id"] for r in decontamination.drop_leaks(make_docs(rows), table).collect()}
+    assert kept >= {i for i, text in items if len(text.split()) < decontamination.TELLING_WORDS}
+
+
 # A made-up page with the frames that surround articles.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>if (a < b) { x = "</p>"; }</script></head><body>
 <header class="top"><a href="/">Home</a></header><nav><ul><li><a href="/a">A</a></li></ul></nav>
