@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crible import session, tables
+from crible.functions import french, text
 from crible.operators import features, model as mdl, scoring, sketches
 from crible.sources import model_store
 
@@ -66,7 +67,10 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
-    corpus = tables.corpus(spark, tables_dir)
+    return prepare_corpus(tables.corpus(spark, tables_dir))
+
+
+def prepare_corpus(corpus: DataFrame) -> Prepared:
     split, _, quotas = features.split_plan(corpus)
     train_labels = split.filter(F.col("split") == "train").select("doc_id", "label")
     train_docs = corpus.select("doc_id", "text").join(train_labels, "doc_id")
@@ -161,6 +165,18 @@ def train_model(spark: SparkSession, tables_dir: str, model_path: str | None = N
     return mdl.classification_report(predictions(prep, saved_terms, saved_meta))
 
 
+def stemmed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality of the classifier on plain words, and on French stems without stop words."""
+    corpus = tables.corpus(spark, tables_dir)
+    stemmed = corpus.withColumn("text", F.array_join(french.stems(text.tokens(F.col("text"))), " "))
+    rows = []
+    for name, docs in (("words", corpus), ("stems", stemmed)):
+        prep = prepare_corpus(docs)
+        report = {r["class"]: r["f1"] for r in mdl.classification_report(predictions(prep, *trained(prep))).collect()}
+        rows.append((name, prep.vocab_stats.count(), report["accuracy"], report["macro avg"]))
+    return spark.createDataFrame(rows, "features string, terms long, accuracy double, macro_f1 double")
+
+
 def score_backlog_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts from the trained model for stored articles without a score."""
     prep = prepare(spark, tables_dir)
