@@ -128,8 +128,14 @@ class ShardIndex:
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray):
         self.size = len(docs)
         lengths = np.array([len(d) for d in docs])
-        owner = np.repeat(np.arange(self.size), lengths)
-        pair, tf = np.unique(np.concatenate(docs).astype(np.int64) * self.size + owner, return_counts=True)
+        # Term and document of every token in one number, sorted in place: a shard has millions.
+        pair = np.concatenate(docs).astype(np.int64)
+        pair *= self.size
+        pair += np.repeat(np.arange(self.size), lengths)
+        pair.sort()
+        first = np.flatnonzero(np.diff(pair, prepend=-1))
+        tf = np.diff(np.append(first, len(pair)))
+        pair = pair[first]
         term, self.doc = pair // self.size, pair % self.size
         norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / lengths.mean())
         self.weight = idf[term] * tf * (SATURATION + 1) / (tf + norm[self.doc])
