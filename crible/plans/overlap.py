@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crible import schemas, session, tables
 from crible.functions import text
 from crible.operators import messages, reports
+from crible.plans.review import DEFAULT_TITLE
 
 #: Binary logarithm of a summary's entries; it takes up to 128 KB.
 ENTRIES_LOG2 = 14
@@ -78,8 +79,12 @@ def recycled_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many stories each two publishers have in common, by title in lower case without extra blanks."""
+    """How many stories each two publishers have in common, by title in lower case without extra blanks.
+
+    The default title of untitled articles tells no story.
+    """
     news = tables.news(spark, tables_dir).select(*schemas.NEWS_COLUMNS).where(F.length("title") >= reports.MIN_TITLE_CHARS)
     title = F.lower(text.collapse_ascii_spaces(text.unicode_strip(F.col("title"))))
+    news = news.where(title != DEFAULT_TITLE)
     kept = stored(summaries(news, "source", "first_seen", title), session.run_folder(spark, "stories") + "/summaries")
     return shared(kept, "source")
