@@ -224,6 +224,8 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
             yield batch.append_column("term", pa.array(terms, pa.int64())).append_column("parts", pa.array(parts[terms]))
 
     def pack_shard(table: pa.Table) -> pa.Table:
+        # All texts are encoded by now; worker processes live on and would keep their words.
+        word_ids.cache_clear()
         # In one order whatever the shuffle delivers, so that a repeated task packs alike.
         docs = sorted(zip(table.column("doc_id").to_pylist(), table.column("ids").to_pylist()),
                       key=lambda d: (d[0] is None, d[0] or 0, d[1]))
