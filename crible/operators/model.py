@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from crible.session import materialize
 
 NEGATIVE = "fake"
 POSITIVE = "verified"
@@ -60,17 +62,18 @@ def meta_frame(spark, intercept: float | DataFrame, n_train: int | DataFrame) ->
                     F.lit(POSITIVE).alias("positive_label"), F.col("n").cast("long").alias("n_train")))
 
 
-def _to_vector(size: int):
-    """A UDF from ``array<struct<index, weight>>`` to an MLlib sparse vector.
+def _sparse_vectors(rows: DataFrame, size: int) -> DataFrame:
+    """``features, y`` of rows with ``entries`` (``array<struct<index, weight>>``) and ``y``.
 
-    MLlib needs its vector type, which no built-in function builds from
-    sparse entries.  The UDF is Arrow-batched, so rows cross to Python in
-    column batches rather than one pickled row at a time.
+    No built-in function makes MLlib's vectors from sparse entries, but Parquet files
+    hold them as plain fields.  So the fields are written and read back as vectors, and
+    no row passes through Python.
     """
-    def build(entries):
-        pairs = sorted((int(e["index"]), float(e["weight"])) for e in (entries or []))
-        return SparseVector(size, [p[0] for p in pairs], [p[1] for p in pairs])
-    return F.udf(build, VectorUDT(), useArrow=True)
+    entries = F.array_sort(F.coalesce("entries", F.array().cast("array<struct<index:int,weight:double>>")))
+    plain = rows.select(entries.alias("e"), "y").select(
+        F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"),
+                 F.col("e.index").alias("indices"), F.col("e.weight").alias("values")).alias("features"), "y")
+    return materialize(plain, T.StructType([T.StructField("features", VectorUDT()), T.StructField("y", T.DoubleType())]))
 
 
 def fit(weights: DataFrame, vocab: DataFrame, labels: DataFrame, c: float = DEFAULT_C,
@@ -89,20 +92,17 @@ def fit(weights: DataFrame, vocab: DataFrame, labels: DataFrame, c: float = DEFA
     indexed = weights.join(F.broadcast(vocab.select("term", (F.col("rank") - 1).alias("index"))), "term")
     rows = indexed.groupBy("doc_id").agg(F.collect_list(F.struct("index", "weight")).alias("entries"))
     data = (labels.join(rows, "doc_id", "left")
-            .select(_to_vector(size)(F.col("entries")).alias("features"),
-                    F.when(F.col("label") == POSITIVE, 1.0).otherwise(0.0).alias("y")))
-    # Each optimiser iteration is one Spark job over the cached rows; size the
-    # partitions by row count so small training sets do not pay per-task
+            .select("entries", F.when(F.col("label") == POSITIVE, 1.0).otherwise(0.0).alias("y")))
+    # Each optimiser iteration is one Spark job over the training rows, which MLlib keeps
+    # in blocks; size the partitions by row count so small training sets do not pay per-task
     # overhead on every iteration while large ones still spread out.
     n = labels.count() if n_rows is None else n_rows
     parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n / ROWS_PER_PARTITION)))
-    data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
+    data = _sparse_vectors(data.repartition(parts), size)
     lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=max_iter, tol=tol,
                             regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, family="binomial")
     model = lr.fit(data)
-    data.unpersist()
     coefs = model.coefficients.toArray().tolist()
     coef_frame = spark.createDataFrame(list(enumerate(coefs)), "index long, coef double")
     terms = (vocab.select((F.col("rank") - 1).cast("long").alias("index"), "term", "idf")

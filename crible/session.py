@@ -68,7 +68,7 @@ def _parquet_safe(dtype: T.DataType) -> bool:
     return True
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 
     Cuts the lineage of results that several later steps read, so they are
@@ -78,6 +78,7 @@ def materialize(df: DataFrame) -> DataFrame:
     unpersisted plan computes it twice (once for the action, once to save),
     and later scans get column pruning and row-group statistics.  Schemas
     Parquet cannot hold (untyped NULL columns) fall back to the checkpoint.
+    ``schema`` reads the copy with other types that are stored alike.
     """
     spark = df.sparkSession
     if not _parquet_safe(df.schema):
@@ -87,7 +88,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if _passing.get() is not None:
         _passing.get().append(path)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path)
 
 
 @contextmanager

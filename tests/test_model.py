@@ -174,3 +174,13 @@ def test_explode_terms_edge_cases(spark):
     assert set(by_key) == {k for k, _ in rows}
     for k, t in rows:
         assert by_key[k][0] == sum(brute.ngrams(t).values())
+
+
+def test_training_vectors_are_made_without_python(spark):
+    from crible.operators import model
+    rows = spark.createDataFrame([([(4, 0.5), (1, 2.0)], 1.0), (None, 0.0)],
+                                 "entries array<struct<index:int,weight:double>>, y double")
+    vectors = model._sparse_vectors(rows, 6)
+    got = {r["y"]: r["features"] for r in vectors.collect()}
+    assert got[1.0].toArray().tolist() == [0, 2.0, 0, 0, 0.5, 0] and got[0.0].toArray().tolist() == [0] * 6
+    assert "Python" not in vectors._jdf.queryExecution().toString()
