@@ -7,8 +7,8 @@ each prefix from the count where the token starts, so "how many tokens", "where
 must this text be cut to fit" and "what does this span cost" need no second
 encoding.  No piece continues over a following blank or line break, so the count
 at the end of a chunk (a word with the blanks before it) is the count at its
-start plus the chunk's own tokens.  Chunks repeat, so each is encoded once.  The
-walk from character to character runs only in chunks where a question falls.
+start plus the chunk's own tokens.  Chunks repeat, so each is walked once and the
+count at its end is kept.
 """
 
 from __future__ import annotations
@@ -87,14 +87,12 @@ class PrefixCounter:
         return counts
 
     def _totals_of(self, chunks: list[str]) -> list[int]:
-        """Tokens of each chunk; a new one is encoded on its own, as nothing is merged across its ends."""
+        """Tokens of each chunk: the count at its last prefix.  Each distinct chunk is walked once."""
         if len(self.totals) > CACHED_CHUNKS:
             self.totals.clear()
-        new = [c for c in chunks if c not in self.totals]
-        # A line break in front keeps the model's own first blank away from the chunk.
-        encoded = self.model.encode([c if c[:1] == "\n" else "\n " + c for c in new], num_threads=1)
-        for chunk, ids in zip(new, encoded):
-            self.totals[chunk] = len(ids) - (1 if chunk[:1] == "\n" else 2)
+        for chunk in chunks:
+            if chunk not in self.totals:
+                self.totals[chunk] = self._walk(chunk)[-1]
         return list(map(self.totals.__getitem__, chunks))
 
     @staticmethod

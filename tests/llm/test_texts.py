@@ -35,6 +35,15 @@ def test_prefix_counts_equal_encoding_every_prefix(tokenizer_dir):
             assert counter.fitting(text, budget) == max(n for n, tokens in enumerate(want) if tokens <= budget)
 
 
+def test_counts_come_from_the_walk_over_prefixes(tokenizer_dir, monkeypatch):
+    counter = token_counts.PrefixCounter(_model_file(tokenizer_dir))
+    walked, walk = [], counter._walk
+    monkeypatch.setattr(counter, "_walk", lambda chunk: walked.append(chunk) or walk(chunk))
+    texts = ["prefix by prefix\nby  prefix", "by prefix"]
+    assert counter.counts(texts) == [len(counter.model.encode(t)) for t in texts]
+    assert sorted(walked) == sorted({c for t in texts for c in counter.chunks(t)})
+
+
 def test_token_counts_of_odd_rows(odd_docs, tokenizer_dir):
     import sentencepiece
     rows = token_counts.count_tokens(odd_docs, _model_file(tokenizer_dir), budget=5).collect()
