@@ -40,9 +40,8 @@ def scored_records(decoded: DataFrame, terms: DataFrame | None, meta: DataFrame
         "text", scoring.message_text(F.col("title"), F.col("summary"), F.col("summary_present")))
     if terms is None:
         return acc.withColumn("scored", F.lit(False))
-    # Scoring branches into known and missing scores; both read the written records.
-    return scoring.score_missing(materialize(acc.select(
-        *RECORD_COLUMNS, "text", *(c for c in extra if c in acc.columns))), terms, meta)
+    return scoring.score_missing(acc.select(*RECORD_COLUMNS, "text", *(c for c in extra if c in acc.columns)),
+                                 terms, meta)
 
 
 def first_and_last(records: DataFrame) -> DataFrame:

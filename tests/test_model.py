@@ -184,3 +184,19 @@ def test_training_vectors_are_made_without_python(spark):
     got = {r["y"]: r["features"] for r in vectors.collect()}
     assert got[1.0].toArray().tolist() == [0, 2.0, 0, 0, 0.5, 0] and got[0.0].toArray().tolist() == [0] * 6
     assert "Python" not in vectors._jdf.queryExecution().toString()
+
+
+def test_texts_are_scored_without_growing_into_terms(spark):
+    from pyspark.sql import functions as F
+    from crible.operators import scoring
+    model = {"aa": (1.5, 2.0), "bb": (1.2, -1.0), "aa bb": (2.0, 0.5)}
+    terms = spark.createDataFrame([(t, *v) for t, v in model.items()], "term string, idf double, coef double")
+    meta = spark.createDataFrame([(0.25,)], "intercept double")
+    texts = {1: "aa bb aa", 2: "cc", 3: "", 4: "bb", 5: "aa"}  # 4 ends with bb and 5 starts with aa: no pair
+    got = scoring.probabilities(spark.createDataFrame(list(texts.items()), "seq long, text string").coalesce(1), terms, meta)
+    for r in got.collect():
+        raw = {t: (1 + math.log(n)) * model[t][0] for t, n in brute.ngrams(texts[r["seq"]]).items() if t in model}
+        norm = math.sqrt(sum(w * w for w in raw.values())) or 1.0
+        z = 0.25 + sum(w * model[t][1] for t, w in raw.items()) / norm
+        assert math.isclose(r["p"], 1 / (1 + math.exp(-z)), rel_tol=1e-12)
+    assert "Generate" not in got._jdf.queryExecution().toString()
