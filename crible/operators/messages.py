@@ -116,10 +116,6 @@ def decode(log: DataFrame) -> DataFrame:
     for k in DATE_KEYS:
         text = F.when(F.col(f"_k_{k}") == "STRING", F.variant_get(F.col(f"_r_{k}"), "$", "string"))
         df = df.withColumn(f"_p_{k}", dates.iso_parts(text))
-    # A non-deterministic marker column stops the optimizer from pushing
-    # filters on the decoded columns below this point, where it would inline
-    # the JSON parse into the filter condition once per reference.
-    df = df.withColumn("_slice", F.spark_partition_id())
 
     def raw(k):
         return F.col(f"_r_{k}")
@@ -139,7 +135,7 @@ def decode(log: DataFrame) -> DataFrame:
                              F.trim(score_text).try_cast("double")))
     for k in DATE_KEYS:
         cols[k] = dates.iso_from_parts(F.col(f"_p_{k}"))
-    df = df.select(*log.columns, "_v", "is_object", "_slice", *[F.col(f"_r_{k}") for k in ALL_KEYS],
+    df = df.select(*log.columns, "_v", "is_object", *[F.col(f"_r_{k}") for k in ALL_KEYS],
                    *[cols[k].alias(k) for k in schemas.ARTICLE_COLUMNS])
 
     bad = {SCORE_KEY: non_null(SCORE_KEY) & F.col(SCORE_KEY).isNull()}
@@ -147,13 +143,15 @@ def decode(log: DataFrame) -> DataFrame:
         bad[k] = non_null(k) & F.col(k).isNull()
     bad_fields = _names_where([(k, bad[k]) for k in sorted(bad)])
     present_keys = _names_where([(k, raw(k).isNotNull()) for k in ALL_KEYS])
-    df = df.select(*log.columns, "_v", "is_object", "_slice", *schemas.ARTICLE_COLUMNS,
+    df = df.select(*log.columns, "_v", "is_object", *schemas.ARTICLE_COLUMNS,
                    F.when(F.col("is_object"), bad_fields).alias("bad_fields"),
                    F.when(F.col("is_object"), present_keys).alias("present_keys"),
                    F.coalesce(raw("summary").isNotNull(), F.lit(False)).alias("summary_present"))
 
-    # The first branch never fires; it keeps the marker column referenced.
-    reason = (F.when(F.col("_slice") < 0, F.lit(None).cast("string"))
+    # The first branch never fires.  As it is not deterministic, the optimizer leaves
+    # filters on decoded columns above this point; further down they would decode
+    # every record a second time.
+    reason = (F.when(F.spark_partition_id() < 0, F.lit(None).cast("string"))
               .when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(F.col("_v").isNull(), F.lit(INVALID_JSON))
               .when(~F.col("is_object"), F.lit(NOT_OBJECT))
@@ -164,7 +162,7 @@ def decode(log: DataFrame) -> DataFrame:
               .when(F.array_contains("bad_fields", SCORE_KEY), F.lit(BAD_SCORE))
               .when(F.array_contains("bad_fields", "publication_date")
                     | F.array_contains("bad_fields", "event_date"), F.lit(BAD_DATE)))
-    return df.withColumn("reject_reason", reason).drop("_v", "_slice")
+    return df.withColumn("reject_reason", reason).drop("_v")
 
 
 DECODED_COLUMNS = ["seq"] + schemas.ARTICLE_COLUMNS + ["bad_fields", "present_keys"]

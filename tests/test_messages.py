@@ -159,3 +159,14 @@ def test_values_that_are_no_strings_keep_their_json_text(spark):
     got = {r["seq"]: r for r in messages.decode(log).collect()}
     assert [got[i]["title"] for i in range(len(kept))] == kept
     assert {(r["summary"], r["source"], r["reject_reason"]) for r in got.values()} == {('7.0 "', "8.10", None)}
+
+
+def test_filters_on_decoded_columns_do_not_decode_twice(spark):
+    from crible import schemas
+    from crible.operators import messages
+    decoded = messages.decode(spark.createDataFrame([], schemas.MESSAGE_LOG))
+
+    def reads(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("variant_get(")
+
+    assert reads(messages.accepted(decoded).where("title != ''")) <= reads(decoded)
