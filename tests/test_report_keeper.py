@@ -44,3 +44,21 @@ def test_reports_equal_a_recount_after_every_part(spark, request, which, tmp_pat
         assert off <= 1  # a mean halfway between two thousandths
     keeper.update()
     _same(keeper.reports().collect(), _recount(c.table()))
+
+
+def test_articles_do_not_pass_through_python_one_by_one(spark, sf001, tmp_path, monkeypatch):
+    plans = []
+    take_in = ReportKeeper._take_in
+
+    def watched(self, batch, batch_id):
+        plans.append(batch._jdf.queryExecution().toString())
+        take_in(self, batch, batch_id)
+
+    monkeypatch.setattr(ReportKeeper, "_take_in", watched)
+    log = ArticleLog(spark, f"{tmp_path}/log", tables.table_path(sf001, "message_log"))
+    c = Consumer(spark, log, tables.news(spark, sf001), f"{tmp_path}/c")
+    c.run()
+    keeper = ReportKeeper(spark, c, tables.table_path(sf001, "news"), f"{tmp_path}/r")
+    keeper.update()
+    assert plans and not any("InPandas" in p for p in plans)
+    _same(keeper.reports().collect(), _recount(c.table()))
