@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crible import schemas
@@ -80,7 +81,9 @@ class Consumer:
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         decoded = consumer.decode_slice(batch.select(*schemas.MESSAGE_LOG.fieldNames()), dedupe=False)
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        # Accepted records live on in their columns; only rejected ones are kept as they were sent.
+        decoded = (decoded.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+                   .drop("is_object", "bad_fields", "present_keys").persist(StorageLevel.MEMORY_AND_DISK))
         consumer.dead_letters(decoded).write.mode("overwrite").parquet(self.ledger.path("dead_letters", batch_id))
         if self.merges:
             terms = meta = None
