@@ -40,6 +40,8 @@ BAD_DATE = "bad_date"
 DEFAULT_STATUS = "pending"
 # A number of a JSON text, after all that is none: strings may hold digits.
 NUMBER_OUTSIDE_STRINGS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# How a valid JSON text begins when it is an object.
+OBJECT_START = r"^[ \t\r\n]*+\{"
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 NUMERIC_VARIANTS = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
@@ -108,7 +110,7 @@ def decode(log: DataFrame) -> DataFrame:
     whole = ((F.try_variant_get("_a", "$[1]", "string") == F.col("_mark"))
              & F.try_variant_get("_a", "$[2]", "variant").isNull())
     df = (df.withColumn("_v", F.when(whole, F.try_variant_get("_a", "$[0]", "variant"))).drop("_a", "_mark")
-          .withColumn("is_object", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))))
+          .withColumn("is_object", F.col("_v").isNotNull() & F.col("value").rlike(OBJECT_START)))
     for k in ALL_KEYS:
         df = df.withColumn(f"_r_{k}", F.when(F.col("is_object"), F.variant_get(F.col("_v"), f"$.{k}", "variant")))
     for k in ALL_KEYS:

@@ -170,3 +170,12 @@ def test_filters_on_decoded_columns_do_not_decode_twice(spark):
         return df._jdf.queryExecution().optimizedPlan().toString().count("variant_get(")
 
     assert reads(messages.accepted(decoded).where("title != ''")) <= reads(decoded)
+
+
+def test_only_whole_json_objects_are_objects(spark):
+    # Made-up texts.
+    texts = {' \t\r\n{"title": "a"} ': True, '{}': True, '[{"title": "a"}]': False, '"{"': False, "1": False,
+             '{"title": "a"} {': False, "{": False, "": False, None: False}
+    log = spark.createDataFrame([(i, v) for i, v in enumerate(texts)], "seq long, value string")
+    got = {r["value"]: r["is_object"] for r in messages.decode(log).select("value", "is_object").collect()}
+    assert got == texts
